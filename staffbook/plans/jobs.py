@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import mart, reports
+from staffbook.plans import analytics, mart, reports
 from staffbook.sources.sinks import replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
@@ -83,3 +83,66 @@ def dept_quarterly_series(spark: SparkSession, root: str) -> DataFrame:
 def accrual_vs_cash_gap(spark: SparkSession, root: str) -> DataFrame:
     """Accrual minus cash total per department for Q2 2026."""
     return reports.accrual_vs_cash_gap(Db(spark, root))
+
+
+# -------------------------------------------------------------- analytics
+
+
+def payroll_monthly_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payroll cost per department."""
+    return analytics.payroll_monthly_by_department(Db(spark, root))
+
+
+def approx_distinct_paid_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct employees paid per department and month."""
+    return analytics.approx_distinct_paid_by_month(Db(spark, root))
+
+
+def approx_pay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate salary quartile boundaries per department."""
+    return analytics.approx_pay_percentiles(Db(spark, root))
+
+
+def employee_monthly_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pay statement per employee."""
+    return analytics.employee_monthly_pay(Db(spark, root))
+
+
+def bonus_payout_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Bonus payouts per quarter and bonus type."""
+    return analytics.bonus_payout_by_type(Db(spark, root))
+
+
+def headcount_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end headcount per department."""
+    return analytics.headcount_by_month(Db(spark, root))
+
+
+def tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Active headcount by department and seniority."""
+    return analytics.tenure_distribution(Db(spark, root))
+
+
+def manager_span(spark: SparkSession, root: str) -> DataFrame:
+    """Direct reports per manager."""
+    return analytics.manager_span(Db(spark, root))
+
+
+def dept_pay_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Dense pay rank within department."""
+    return analytics.dept_pay_rank(Db(spark, root))
+
+
+def salary_vs_position_median(spark: SparkSession, root: str) -> DataFrame:
+    """Salary against the position median."""
+    return analytics.salary_vs_position_median(Db(spark, root))
+
+
+def dismissals_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Effective dismissals per department, reason and quarter."""
+    return analytics.dismissals_by_reason(Db(spark, root))
+
+
+def plan_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """Hiring plan against current staffing."""
+    return analytics.plan_fulfilment(Db(spark, root))
