@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, mart, reports
+from staffbook.plans import analytics, checks, mart, reports
 from staffbook.sources.sinks import replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
@@ -146,3 +146,61 @@ def dismissals_by_reason(spark: SparkSession, root: str) -> DataFrame:
 def plan_fulfilment(spark: SparkSession, root: str) -> DataFrame:
     """Hiring plan against current staffing."""
     return analytics.plan_fulfilment(Db(spark, root))
+
+
+# ------------------------------------------------------- checks and audits
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Primary keys that are NULL or repeated, per source table."""
+    return checks.primary_keys(Db(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values under the unique rules."""
+    return checks.unique_values(Db(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign keys without a parent row."""
+    return checks.foreign_keys(Db(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL cells in mandatory columns."""
+    return checks.required_columns(Db(spark, root))
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Non-positive amounts and over-long texts."""
+    return checks.domains(Db(spark, root))
+
+
+def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Possible double payments."""
+    return checks.duplicate_payments(Db(spark, root))
+
+
+def payments_after_dismissal(spark: SparkSession, root: str) -> DataFrame:
+    """Payments dated after dismissal."""
+    return checks.payments_after_dismissal(Db(spark, root))
+
+
+def payroll_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Salary payments that disagree with the salary history."""
+    return checks.payroll_reconciliation(Db(spark, root))
+
+
+def bonus_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bonuses that disagree with the salary history."""
+    return checks.bonus_reconciliation(Db(spark, root))
+
+
+def manager_dismissed_check(spark: SparkSession, root: str) -> DataFrame:
+    """Active employees whose manager has left or is unknown."""
+    return checks.manager_dismissed_check(Db(spark, root))
+
+
+def late_salary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Salary changes recorded long after they took effect."""
+    return checks.late_salary_changes(Db(spark, root))
