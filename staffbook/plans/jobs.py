@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, checks, mart, reports
+from staffbook.plans import analytics, checks, history, mart, reports
 from staffbook.sources.sinks import replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
@@ -204,3 +204,72 @@ def manager_dismissed_check(spark: SparkSession, root: str) -> DataFrame:
 def late_salary_changes(spark: SparkSession, root: str) -> DataFrame:
     """Salary changes recorded long after they took effect."""
     return checks.late_salary_changes(Db(spark, root))
+
+
+# ---------------------------------------------------------------- history
+
+
+def write_if_clean(spark: SparkSession, root: str, table: str, df: DataFrame, problems: DataFrame,
+                   out_dir: str | None = None) -> bool:
+    """Write ``df`` as ``table`` only when ``problems`` is empty; otherwise store the problems instead.
+
+    Returns whether the table was written. The problems go to ``<table>_rejected``.
+    """
+    if problems.limit(1).count() > 0:
+        replace(problems, job_dir(spark, root, f"tables/{table}_rejected", out_dir))
+        return False
+    replace(df, job_dir(spark, root, f"tables/{table}", out_dir))
+    return True
+
+
+def history_init(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Start salary history from the employees; written only without NULL salaries."""
+    versions = history.init_history(Db(spark, root).employees)
+    write_if_clean(spark, root, "salary_history", versions, history.null_salary_versions(versions), out_dir)
+    return versions
+
+
+def history_rebuild(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Discard salary history and reload it from current employees, keys from 1."""
+    versions = history.rebuild_history(Db(spark, root).employees)
+    write_if_clean(spark, root, "salary_history", versions, history.null_salary_versions(versions), out_dir)
+    return versions
+
+
+def history_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fill every version's position from the employee's current position and replace the history."""
+    db = Db(spark, root)
+    filled = history.backfill_position(db.salary_history, db.employees)
+    return replace(filled, job_dir(spark, root, "tables/salary_history", out_dir))
+
+
+def history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Salary, bonus percent and position in force on 2026-03-31."""
+    return history.history_as_of(Db(spark, root).salary_history)
+
+
+def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Broken salary histories."""
+    db = Db(spark, root)
+    return history.integrity_issues(db.salary_history, db.employees)
+
+
+def raise_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Salary versions, raises and growth per employee."""
+    return history.raise_summary(Db(spark, root).salary_history)
+
+
+def history_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Salary history after applying the whole change feed."""
+    db = Db(spark, root)
+    changes = history.applicable_changes(db.salary_changes, db.employees)
+    return history.apply_changes(db.salary_history, changes)
+
+
+def employees_apply_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Employee snapshot in line with the history after the change feed, as of 2026-08-01."""
+    db = Db(spark, root)
+    changes = history.applicable_changes(db.salary_changes, db.employees)
+    new_history = history.apply_changes(db.salary_history, changes)
+    snapshot = replace(history.employees_in_line(db.employees, new_history), job_dir(spark, root, "tables/employees", out_dir))
+    return snapshot.select("id", "salary", "bonus_percent", "position_id")
