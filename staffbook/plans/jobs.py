@@ -6,11 +6,15 @@ DataFrame reads the written table, so callers see exactly what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, checks, history, mart, reports
-from staffbook.sources.sinks import replace
+from staffbook.plans import analytics, checks, history, hr, mart, payroll, reports
+from staffbook.sources.schemas import SCHEMAS
+from staffbook.sources.sinks import append_batch, read_batches, replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
 
@@ -273,3 +277,146 @@ def employees_apply_changes(spark: SparkSession, root: str, out_dir: str | None
     new_history = history.apply_changes(db.salary_history, changes)
     snapshot = replace(history.employees_in_line(db.employees, new_history), job_dir(spark, root, "tables/employees", out_dir))
     return snapshot.select("id", "salary", "bonus_percent", "position_id")
+
+
+# ------------------------------------------------------ workforce changes
+
+COHORT = dict(position_id=202, hired_from="2024-06-01", hired_to="2025-01-01", dismiss_date="2026-09-15",
+              reason_id=3, recorded_at=dt.datetime(2026, 8, 1))
+MANAGER_RULES = (
+    hr.ManagerRule(801, person=42),
+    hr.ManagerRule(802, holder_of=899),
+    hr.ManagerRule(101, person=None),
+    hr.ManagerRule(102, person=None),
+)
+HIRE_DATE_RULES = (
+    hr.HireDateRule(101, "2012-03-12"),
+    hr.HireDateRule(102, "2012-03-01", first_name="Lidia"),
+    hr.HireDateRule(102, "2013-01-15"),
+)
+PROMOTION = dict(from_position=1402, to_position=1403, salary="6000.00", min_years=3)
+INDEX_OVERRIDES = ((2, "12000.00"), (3, "12000.00"), (42, "600.00"))
+
+
+def batched_table(spark: SparkSession, root: str, table: str, exclude: str | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """A source table plus every batch the jobs appended to it (optionally leaving one out).
+
+    Batch jobs key their rows after the source table of their data set, so
+    rerunning one gives the same rows; this view shows the table with all
+    committed batches.
+    """
+    base = Db(spark, root).table(table)
+    extra = read_batches(spark, job_dir(spark, root, f"tables/{table}", out_dir), SCHEMAS[table], exclude)
+    return base if extra is None else base.unionByName(extra.select(*base.columns))
+
+
+def append_to(spark: SparkSession, root: str, table: str, rows: DataFrame, batch: str,
+              out_dir: str | None = None) -> DataFrame:
+    """Append ``rows`` to a table as the named batch; a rerun replaces the batch."""
+    return append_batch(rows, job_dir(spark, root, f"tables/{table}", out_dir), batch)
+
+
+def hr_expand_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One placeholder employee row per planned seat."""
+    return hr.expand_plan(Db(spark, root).hiring_plan)
+
+
+def hr_hire(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hire the planned seats: new employees after the current maximum id; writes the snapshot."""
+    db = Db(spark, root)
+    seats = hr.expand_plan(db.hiring_plan)
+    new = hr.hire(db.employees, seats)
+    written = replace(db.employees.unionByName(new), job_dir(spark, root, "tables/employees_hired", out_dir))
+    max_id = db.employees.agg(F.max("id")).first()[0] or 0
+    return written.filter(F.col("id") > max_id)
+
+
+def hr_assign_managers_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Managers set by position rules; an ambiguous holder fails the job with no rows."""
+    db = Db(spark, root)
+    try:
+        return hr.assign_managers_by_position(db.employees, MANAGER_RULES)
+    except hr.AmbiguousHolder:
+        return spark.createDataFrame([], "id bigint, manager_id bigint")
+
+
+def hr_correct_hire_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Hire dates overridden by the ordered rule list."""
+    return hr.correct_hire_dates(Db(spark, root).employees, HIRE_DATE_RULES)
+
+
+def hr_dismiss_cohort(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Log the dismissal of a hiring cohort and append it to the dismissal log (restart-safe)."""
+    db = Db(spark, root)
+    batch = f"cohort-{COHORT['position_id']}-{COHORT['dismiss_date']}"
+    rows = hr.dismiss_cohort(db.employees, db.dismissals, **COHORT)
+    return append_to(spark, root, "dismissals", rows, batch, out_dir)
+
+
+def hr_apply_dismissals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Dismissal dates copied from the log onto employees; writes the snapshot."""
+    db = Db(spark, root)
+    snap = replace(hr.apply_dismissals(db.employees, db.dismissals), job_dir(spark, root, "tables/employees_dismissed", out_dir))
+    return snap.select("id", "dismiss_date")
+
+
+def hr_promote(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion changes for senior holders of one position."""
+    return hr.promote(Db(spark, root).employees, as_of=hr.AS_OF, **PROMOTION)
+
+
+def hr_index_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly indexation changes for every active employee."""
+    overrides = spark.createDataFrame(
+        [(e, Decimal(s)) for e, s in INDEX_OVERRIDES], "employee_id bigint, salary decimal(18,2)"
+    )
+    return hr.index_salaries(Db(spark, root).employees, overrides, hr.AS_OF)
+
+
+# ---------------------------------------------------------------- payroll
+
+
+def payroll_salary_run(spark: SparkSession, root: str) -> DataFrame:
+    """Salary run over the pay calendar; a failed run returns no rows."""
+    db = Db(spark, root)
+    try:
+        return payroll.salary_run(db.employees, db.pay_calendar)
+    except payroll.RejectedRun:
+        return payroll.empty_run(spark)
+
+
+def payroll_bonus_run(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bonus run over the pay calendar; a failed run returns no rows."""
+    db = Db(spark, root)
+    try:
+        return payroll.bonus_run(db.employees, db.pay_calendar)
+    except payroll.RejectedRun:
+        return payroll.empty_run(spark)
+
+
+def post_batch(spark: SparkSession, root: str, batch: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Validate an ad hoc payment batch, key it after the ledger maximum and append it.
+
+    A rejected batch returns no rows and writes nothing; rerunning the same
+    named batch replaces it, so nothing is appended twice. Keys follow the
+    ledger of the data set at ``root``.
+    """
+    db = Db(spark, root)
+    try:
+        rows = payroll.post_payments(db.payroll, batch, db.employees, db.bonus_types)
+    except payroll.RejectedRun:
+        return payroll.empty_run(spark, with_id=True)
+    return append_to(spark, root, "payroll", rows, name, out_dir)
+
+
+def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Salary and bonus runs for the whole calendar, keyed and appended to the ledger (restart-safe)."""
+    db = Db(spark, root)
+    dates = payroll.pay_dates(db.pay_calendar)
+    name = "close-" + "-".join(d.isoformat() for d in dates[:1] + dates[-1:])
+    try:
+        rows = payroll.monthly_close(db.employees, db.pay_calendar, db.payroll)
+    except payroll.RejectedRun:
+        return payroll.empty_run(spark, with_id=True)
+    return append_to(spark, root, "payroll", rows, name, out_dir)
