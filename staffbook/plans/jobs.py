@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, checks, history, hr, mart, payroll, reports
+from staffbook.plans import analytics, checks, history, hr, ingest, mart, payroll, reports
 from staffbook.sources.schemas import SCHEMAS
 from staffbook.sources.sinks import append_batch, read_batches, replace
 from staffbook.sources.tables import Db
@@ -420,3 +420,64 @@ def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None =
     except payroll.RejectedRun:
         return payroll.empty_run(spark, with_id=True)
     return append_to(spark, root, "payroll", rows, name, out_dir)
+
+
+# -------------------------------------------------------------- ingestion
+
+
+def write_split(spark: SparkSession, root: str, job: str, accepted: DataFrame, rejected: DataFrame,
+                out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine and the clean table of an ingestion job; return the clean table.
+
+    Both are whole snapshots at fixed paths, so a restarted job rewrites them
+    instead of adding rows twice.
+    """
+    replace(rejected, job_dir(spark, root, f"{job}/quarantine", out_dir))
+    return replace(accepted, job_dir(spark, root, f"{job}/clean", out_dir))
+
+
+def payroll_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean payment ledger: copies collapsed, type normalised, bad rows quarantined."""
+    db = Db(spark, root)
+    ok, bad = ingest.validate_payroll(db.payroll, db.employees, db.bonus_types)
+    return write_split(spark, root, "payroll_ingest", ok, bad, out_dir)
+
+
+def employees_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted employee snapshot; rows breaking column, uniqueness or reference rules quarantined."""
+    db = Db(spark, root)
+    ok, bad = ingest.validate_employees(db.employees, db.positions)
+    return write_split(spark, root, "employees_ingest", ok, bad, out_dir)
+
+
+def salary_changes_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean salary change feed: replays collapsed, inapplicable changes quarantined."""
+    db = Db(spark, root)
+    ok, bad = ingest.validate_changes(db.salary_changes, db.employees, db.positions)
+    return write_split(spark, root, "salary_changes_ingest", ok, bad, out_dir)
+
+
+def dismissals_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean dismissal log: entries with unknown employees or reasons quarantined."""
+    db = Db(spark, root)
+    ok, bad = ingest.validate_dismissals(db.dismissals, db.employees, db.dismissal_reasons)
+    return write_split(spark, root, "dismissals_ingest", ok, bad, out_dir)
+
+
+def salary_change_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the change feed, then write the new history and employee snapshot from the same changes.
+
+    The new history is checked for several open versions and overlaps before
+    anything is written. Replaying the batch on its own output changes nothing.
+    """
+    db = Db(spark, root)
+    accepted = salary_changes_ingest(spark, root, out_dir)
+    new_history = history.apply_changes(db.salary_history, accepted)
+    new_history = new_history.checkpoint(eager=True)
+    problems = history.open_version_problems(new_history)
+    if problems.limit(1).count() > 0:
+        replace(problems, job_dir(spark, root, "salary_change_batch/problems", out_dir))
+        raise RuntimeError("the new salary history has overlapping or several open versions")
+    written = replace(new_history, job_dir(spark, root, "salary_change_batch/salary_history", out_dir))
+    replace(history.employees_in_line(db.employees, written), job_dir(spark, root, "salary_change_batch/employees", out_dir))
+    return written
