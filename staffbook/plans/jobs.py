@@ -17,6 +17,7 @@ from staffbook.sources.schemas import SCHEMAS
 from staffbook.sources.sinks import append_batch, read_batches, replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
+from staffbook.streaming import maintain
 
 
 def write_result(spark: SparkSession, root: str, job: str, df: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -481,3 +482,30 @@ def salary_change_batch(spark: SparkSession, root: str, out_dir: str | None = No
     written = replace(new_history, job_dir(spark, root, "salary_change_batch/salary_history", out_dir))
     replace(history.employees_in_line(db.employees, written), job_dir(spark, root, "salary_change_batch/employees", out_dir))
     return written
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Salary history kept current from the change feed read as a stream."""
+    return maintain.maintain_history(spark, root, root, job_dir(spark, root, "stream_history", out_dir),
+                                     file_glob="salary_changes.parquet")
+
+
+def stream_dismissals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Employees' dismissal dates kept current from the dismissal log read as a stream."""
+    return maintain.maintain_dismissals(spark, root, root, job_dir(spark, root, "stream_dismissals", out_dir),
+                                        file_glob="dismissals.parquet")
+
+
+def stream_payroll_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger ingested as a stream: validated, quarantined, appended exactly once."""
+    return maintain.ingest_ledger(spark, root, root, job_dir(spark, root, "stream_payroll_ingest", out_dir),
+                                  file_glob="payroll.parquet")
+
+
+def stream_payroll_monthly_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Running monthly payroll totals from the ledger read as a stream."""
+    return maintain.monthly_totals(spark, root, job_dir(spark, root, "stream_payroll_monthly_totals", out_dir),
+                                   file_glob="payroll.parquet")

@@ -1,0 +1 @@
+"""Structured Streaming forms of the maintenance jobs (history, dismissals, ledger)."""
