@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, checks, history, hr, ingest, mart, payroll, reports
+from staffbook.plans import analytics, attrition, build, checks, history, hr, ingest, mart, org, payroll, reports
 from staffbook.sources.schemas import SCHEMAS
 from staffbook.sources.sinks import append_batch, read_batches, replace
 from staffbook.sources.tables import Db
@@ -509,3 +509,32 @@ def stream_payroll_monthly_totals(spark: SparkSession, root: str, out_dir: str |
     """Running monthly payroll totals from the ledger read as a stream."""
     return maintain.monthly_totals(spark, root, job_dir(spark, root, "stream_payroll_monthly_totals", out_dir),
                                    file_glob="payroll.parquet")
+
+
+def org_hierarchy_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and top manager of every employee, cycles flagged."""
+    return org.hierarchy_levels(Db(spark, root).employees)
+
+
+# ------------------------------------------------------------- whole runs
+
+
+def attrition_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Dismissal risk learned from past dismissals, scored for every active employee."""
+    return attrition.score(Db(spark, root))
+
+
+def analysis_report_bundle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every report written as a table; returns the index of what was written."""
+    return build.analysis_bundle(Db(spark, root), job_dir(spark, root, "analysis_report_bundle", out_dir))
+
+
+def workforce_db_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """End-to-end build of the HR and payroll database; returns the tables written per stage."""
+    overrides = spark.createDataFrame(
+        [(e, Decimal(s)) for e, s in INDEX_OVERRIDES], "employee_id bigint, salary decimal(18,2)"
+    )
+    return build.build_database(
+        Db(spark, root), job_dir(spark, root, "workforce_db_build", out_dir),
+        MANAGER_RULES, HIRE_DATE_RULES, COHORT, PROMOTION, overrides,
+    )
