@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast. Departments and positions are small fixed
+# Largest estimated size we broadcast. Departments and positions are small fixed
 # tables; the check keeps a grown dimension on the shuffle-join path instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Size estimate of ``df`` from the optimizer's statistics (no job is run).
 
-    The count stops early: it only needs to know whether ``max_rows`` is exceeded.
+    For a file scan this is the size of the files read; for joins and
+    aggregates Spark's estimate is an upper bound built from its inputs.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged."""
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -30,6 +30,7 @@ from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import bounded_broadcast, employee_departments
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
+from staffbook.sources.workspace import shared_dir
 
 FEATURES = [
     "pay_vs_position",
@@ -95,7 +96,9 @@ def fit(train: DataFrame):
 
 def score(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Risk score (probability of dismissal) and risk decile for every active employee."""
-    f = features(db, as_of)
+    shared_dir(db.spark)
+    # Training reads the features several times; a reliable checkpoint computes them once.
+    f = features(db, as_of).checkpoint(eager=True)
     model = fit(f)
     scored = model.transform(f.filter("active"))
     scored = scored.select("employee_id", vector_to_array("probability")[1].alias("risk_score"))

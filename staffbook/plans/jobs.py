@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.plans import analytics, attrition, build, checks, history, hr, ingest, mart, org, payroll, reports
-from staffbook.sources.schemas import SCHEMAS
+from staffbook.sources.schemas import (
+    CHANGE_COLUMNS,
+    DISMISSAL_COLUMNS,
+    EMPLOYEE_COLUMNS,
+    PAYROLL_COLUMNS,
+    SCHEMAS,
+)
 from staffbook.sources.sinks import append_batch, read_batches, replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
@@ -426,43 +432,46 @@ def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None =
 # -------------------------------------------------------------- ingestion
 
 
-def write_split(spark: SparkSession, root: str, job: str, accepted: DataFrame, rejected: DataFrame,
+def write_split(spark: SparkSession, root: str, job: str, validated: DataFrame, columns: list[str],
                 out_dir: str | None = None) -> DataFrame:
-    """Write the quarantine and the clean table of an ingestion job; return the clean table.
+    """Write an ingestion job's rows once, partitioned by ``accepted``; return the clean rows.
 
-    Both are whole snapshots at fixed paths, so a restarted job rewrites them
-    instead of adding rows twice.
+    The quarantine is the ``accepted=false`` part, with the names of the broken
+    rules. The table is a whole snapshot at a fixed path, so a restarted job
+    rewrites it instead of adding rows twice.
     """
-    replace(rejected, job_dir(spark, root, f"{job}/quarantine", out_dir))
-    return replace(accepted, job_dir(spark, root, f"{job}/clean", out_dir))
+    path = job_dir(spark, root, job, out_dir)
+    validated.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = spark.read.schema(validated.schema).parquet(path)
+    return stored.filter(F.col("accepted")).select(*columns)
 
 
 def payroll_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean payment ledger: copies collapsed, type normalised, bad rows quarantined."""
     db = Db(spark, root)
-    ok, bad = ingest.validate_payroll(db.payroll, db.employees, db.bonus_types)
-    return write_split(spark, root, "payroll_ingest", ok, bad, out_dir)
+    rows = ingest.validate_payroll(db.payroll, db.employees, db.bonus_types)
+    return write_split(spark, root, "payroll_ingest", rows, PAYROLL_COLUMNS, out_dir)
 
 
 def employees_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Accepted employee snapshot; rows breaking column, uniqueness or reference rules quarantined."""
     db = Db(spark, root)
-    ok, bad = ingest.validate_employees(db.employees, db.positions)
-    return write_split(spark, root, "employees_ingest", ok, bad, out_dir)
+    rows = ingest.validate_employees(db.employees, db.positions)
+    return write_split(spark, root, "employees_ingest", rows, EMPLOYEE_COLUMNS, out_dir)
 
 
 def salary_changes_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean salary change feed: replays collapsed, inapplicable changes quarantined."""
     db = Db(spark, root)
-    ok, bad = ingest.validate_changes(db.salary_changes, db.employees, db.positions)
-    return write_split(spark, root, "salary_changes_ingest", ok, bad, out_dir)
+    rows = ingest.validate_changes(db.salary_changes, db.employees, db.positions)
+    return write_split(spark, root, "salary_changes_ingest", rows, CHANGE_COLUMNS, out_dir)
 
 
 def dismissals_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean dismissal log: entries with unknown employees or reasons quarantined."""
     db = Db(spark, root)
-    ok, bad = ingest.validate_dismissals(db.dismissals, db.employees, db.dismissal_reasons)
-    return write_split(spark, root, "dismissals_ingest", ok, bad, out_dir)
+    rows = ingest.validate_dismissals(db.dismissals, db.employees, db.dismissal_reasons)
+    return write_split(spark, root, "dismissals_ingest", rows, DISMISSAL_COLUMNS, out_dir)
 
 
 def salary_change_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

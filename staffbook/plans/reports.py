@@ -136,10 +136,13 @@ def _department_measures(totals: DataFrame, order: Column, previous: Column | No
 
 
 def _with_budget_share(df: DataFrame, by: list[str]) -> DataFrame:
-    """Share of each row's ``total`` in the sum of ``total`` per ``by`` (one row per department)."""
-    sums = df.groupBy(*by).agg(F.sum("total").alias("_sum"))
-    out = df.join(bounded_broadcast(sums), by, "left")
-    return out.withColumn("budget_share", ratio2("total", "_sum")).drop("_sum")
+    """Share of each row's ``total`` in the sum of ``total`` per ``by``.
+
+    ``df`` holds at most one row per department and period, so the window
+    partitions are bounded by the number of departments.
+    """
+    share = ratio2("total", F.sum("total").over(Window.partitionBy(*by)))
+    return df.withColumn("budget_share", share)
 
 
 def department_cash(db: Db, quarter: dt.date | str = CASH_QUARTER, baseline: str = "previous_row") -> DataFrame:

@@ -140,24 +140,25 @@ def ingest_ledger(spark: SparkSession, base_root: str, feed_dir: str, out_dir: s
                   file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate the ledger stream and append accepted rows to the clean ledger exactly once.
 
-    Returns the clean ledger (all committed batches). Rejected rows go to
-    ``<out_dir>/quarantine`` with the names of the rules they break.
+    Each batch is written once under ``<out_dir>/ledger/batch=<id>``, split by
+    ``accepted``; rejected rows keep the names of the rules they break.
+    Returns the clean ledger (the accepted rows of all committed batches).
     """
     db = Db(spark, base_root)
-    clean = posixpath.join(out_dir, "clean")
-    quarantine = posixpath.join(out_dir, "quarantine")
+    clean = posixpath.join(out_dir, "ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok, bad = ingest.validate_payroll(batch, db.employees, db.bonus_types)
-        replace(bad, posixpath.join(quarantine, f"batch={batch_id}"))
-        replace(ok, posixpath.join(clean, f"batch={batch_id}"))
+        rows = ingest.validate_payroll(batch, db.employees, db.bonus_types)
+        rows.write.mode("overwrite").partitionBy("accepted").parquet(posixpath.join(clean, f"batch={batch_id}"))
 
     stream = read_feed(spark, feed_dir, "payroll", file_glob, max_files_per_trigger).dropDuplicates(["id"])
     _run(stream, handle, posixpath.join(out_dir, "_checkpoints", "ledger"))
     paths = committed_batches(spark, clean)
     if not paths:
         return spark.createDataFrame([], SCHEMAS["payroll"])
-    return spark.read.schema(SCHEMAS["payroll"]).parquet(*paths)
+    schema = SCHEMAS["payroll"].add("broken_rules", "array<string>").add("accepted", "boolean")
+    stored = spark.read.schema(schema).option("basePath", clean).parquet(*paths)
+    return stored.filter(F.col("accepted")).select(*SCHEMAS["payroll"].fieldNames())
 
 
 def monthly_totals(spark: SparkSession, feed_dir: str, out_dir: str,

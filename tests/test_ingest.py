@@ -26,7 +26,7 @@ def test_ingest_matches_reference(spark, request, which, name, cols, out_dir):
 
 def test_quarantine_names_every_broken_rule(spark, odd_dir, out_dir):
     clean = jobs.payroll_ingest(spark, odd_dir, out_dir)
-    bad = spark.read.parquet(f"{out_dir}/payroll_ingest/quarantine")
+    bad = spark.read.parquet(f"{out_dir}/payroll_ingest").filter("NOT CAST(accepted AS BOOLEAN)")
     raw = spark.read.parquet(f"{odd_dir}/payroll.parquet").select("id").distinct().count()
     assert clean.count() + bad.count() == raw
     assert bad.filter(F.size("broken_rules") == 0).count() == 0
@@ -51,7 +51,7 @@ def test_planted_ledger_rows_get_all_their_rule_names(spark):
     ], SCHEMAS["payroll"])
     emps = spark.createDataFrame([(10,)], "id bigint")
     types = spark.createDataFrame([(1,)], "id bigint")
-    ok, bad = ingest.validate_payroll(pay, emps, types)
+    ok, bad = ingest.split(ingest.validate_payroll(pay, emps, types), ["id", "type"])
     assert [(r.id, r.type) for r in ok.collect()] == [(1, "Salary")]
     assert [sorted(r.broken_rules) for r in bad.collect()] == [["amount_not_positive", "employee_unknown", "type_unknown"]]
 
@@ -61,7 +61,7 @@ def test_rerun_and_replay_change_nothing(spark, small_dir, out_dir):
     again = sorted(tuple(r) for r in jobs.salary_change_batch(spark, small_dir, out_dir).collect())
     assert first == again
     written = spark.read.parquet(f"{out_dir}/salary_change_batch/salary_history")
-    accepted = spark.read.parquet(f"{out_dir}/salary_changes_ingest/clean")
+    accepted = spark.read.parquet(f"{out_dir}/salary_changes_ingest").filter("CAST(accepted AS BOOLEAN)").drop("accepted", "broken_rules")
     replayed = history.apply_changes(written, accepted)
     assert sorted(tuple(r) for r in replayed.collect()) == sorted(tuple(r) for r in written.collect())
     assert "employees" in list_names(spark, f"{out_dir}/salary_change_batch")
