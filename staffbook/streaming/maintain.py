@@ -24,6 +24,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffbook.functions.dates import month_start
 from staffbook.plans import history, hr, ingest
@@ -156,7 +157,10 @@ def ingest_ledger(spark: SparkSession, base_root: str, feed_dir: str, out_dir: s
     paths = committed_batches(spark, clean)
     if not paths:
         return spark.createDataFrame([], SCHEMAS["payroll"])
-    schema = SCHEMAS["payroll"].add("broken_rules", "array<string>").add("accepted", "boolean")
+    schema = T.StructType(SCHEMAS["payroll"].fields + [
+        T.StructField("broken_rules", T.ArrayType(T.StringType())),
+        T.StructField("accepted", T.BooleanType()),
+    ])
     stored = spark.read.schema(schema).option("basePath", clean).parquet(*paths)
     return stored.filter(F.col("accepted")).select(*SCHEMAS["payroll"].fieldNames())
 
