@@ -5,7 +5,7 @@ rows are sorted (a range shuffle that splits on the full, unique sort key, so
 a hot value is spread over many tasks), each row is tagged with its partition
 and its position inside it, and the result is checkpointed so that the tags
 are fixed. Per-partition counts, one row per partition, give each partition's
-offset; that small table is broadcast back. The rank is then consecutive over
+offset; that small table (one row per partition) is broadcast back. The rank is then consecutive over
 the whole table: ``offset + position in partition + 1``.
 
 Company-wide quartiles and new surrogate keys both use this numbering.
@@ -13,7 +13,7 @@ Company-wide quartiles and new surrogate keys both use this numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.money import floor_div
@@ -29,11 +29,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per partition of ``tagged``: bounded by the partition count.
-    ranked = tagged.join(F.broadcast(offsets), "_pid")
+    # One row per partition of ``tagged``: bounded by the partition count, so the
+    # prefix sums are taken on the driver and the offsets are broadcast back.
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")).collect()
+    offsets, running = [], 0
+    for row in sorted(counts, key=lambda r: r["_pid"]):
+        offsets.append((row["_pid"], row["_m0"], running))
+        running += row["_n"]
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, "_pid int, _m0 bigint, _off bigint")
+    ranked = tagged.join(F.broadcast(table), "_pid")
     ranked = ranked.withColumn(rank_col, F.col("_off") + (F.col("_mid") - F.col("_m0")) + F.lit(1))
     return ranked.drop("_pid", "_mid", "_m0", "_off")
 
