@@ -43,19 +43,23 @@ DEPT_COLUMNS = ["department_name", "staff_count", "total", "qoq_rate", "avg_mont
 
 
 def overview(db: Db) -> DataFrame:
-    """One row: active and dismissed headcount, payments, first and last payment date."""
+    """One row: active and dismissed headcount, payments, first and last payment date.
+
+    The ledger is read once: copies share their date, so the first and last
+    dates over distinct payments equal those over all rows.
+    """
     heads = db.employees.agg(
         F.count_if(F.col("dismiss_date").isNull()).alias("active_count"),
         F.count("dismiss_date").alias("dismissed_count"),
     )
-    pays = db.payroll.agg(
+    pays = distinct_payments(db.payroll.select("id", "payment_date")).agg(
+        F.count(F.lit(1)).alias("payment_count"),
         F.min("payment_date").alias("first_payment_date"),
         F.max("payment_date").alias("last_payment_date"),
     )
-    ids = distinct_payments(db.payroll.select("id")).agg(F.count(F.lit(1)).alias("payment_count"))
     one = F.lit(1).alias("_k")
-    out = heads.select(one, "*").join(F.broadcast(ids.select(one, "*")), "_k")
-    out = out.join(F.broadcast(pays.select(one, "*")), "_k")
+    # Both sides are single-row aggregates.
+    out = heads.select(one, "*").join(F.broadcast(pays.select(one, "*")), "_k")
     return out.select(
         F.col("active_count").cast("bigint"),
         F.col("dismissed_count").cast("bigint"),
