@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffbook.sources.workspace import shared_dir
+
 # Largest estimated size we broadcast. Departments and positions are small fixed
 # tables; the check keeps a grown dimension on the shuffle-join path instead.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -26,6 +28,25 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Da
     return df
 
 
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise ``df`` and broadcast it when it has at most ``max_rows`` rows.
+
+    For sets whose size is only known at run time (missing keys, suspects): the
+    optimizer's estimate for them grows with their input even when they are
+    tiny, so they are written once (a reliable checkpoint) and counted; the
+    count is the proof of the bound. Otherwise the materialised rows are
+    returned for a shuffle join.
+    """
+    shared_dir(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    if fixed.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(fixed)
+    return fixed
+
+
 def position_departments(positions: DataFrame, departments: DataFrame) -> DataFrame:
     """Positions with their department: ``position_id, position_name, department_id, department_name``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.text import code_points
-from staffbook.operators.lookup import bounded_broadcast
+from staffbook.operators.lookup import broadcast_if_few
 
 
 def check_key(df: DataFrame, key: str = "id") -> DataFrame:
@@ -35,7 +35,7 @@ def check_reference(child: DataFrame, column: str, parent: DataFrame, parent_key
     keys = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
     missing = refs.join(keys, column, "left_anti")
     rows = child.select(F.col(child_key).alias("child_id"), column).filter(F.col(column).isNotNull())
-    hit = rows.join(bounded_broadcast(missing), column, "left_semi")
+    hit = rows.join(broadcast_if_few(missing), column, "left_semi")
     return hit.select("child_id", F.col(column).alias("missing_value")).distinct()
 
 

@@ -19,7 +19,7 @@ from staffbook.functions.money import percent_of
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_changes, distinct_payments
 from staffbook.operators.intervals import versions_at
-from staffbook.operators.lookup import bounded_broadcast
+from staffbook.operators.lookup import broadcast_if_few
 from staffbook.operators.quality import (
     check_key,
     check_reference,
@@ -114,12 +114,21 @@ def duplicate_payments(db: Db) -> DataFrame:
 
 
 def payments_after_dismissal(db: Db) -> DataFrame:
-    """Payments dated after the employee's dismissal date."""
+    """Payments dated after the employee's dismissal date.
+
+    The ledger is first reduced to each payee's latest payment date (a
+    map-side aggregate), which picks the few dismissed employees paid after
+    leaving; only their payments are then joined, so a large active payee's
+    rows never meet a shuffle join.
+    """
     gone = db.employees.filter(F.col("dismiss_date").isNotNull()).select(
         F.col("id").alias("employee_id"), "dismiss_date"
     )
-    p = distinct_payments(db.payroll.select("id", "employee_id", "payment_date", "amount"))
-    out = p.join(gone, "employee_id").filter(F.col("dismiss_date") < F.col("payment_date"))
+    p = db.payroll.select("id", "employee_id", "payment_date", "amount")
+    last_paid = p.groupBy("employee_id").agg(F.max("payment_date").alias("_last"))
+    suspects = last_paid.join(gone, "employee_id").filter(F.col("dismiss_date") < F.col("_last")).drop("_last")
+    out = distinct_payments(p.join(broadcast_if_few(suspects), "employee_id"))
+    out = out.filter(F.col("dismiss_date") < F.col("payment_date"))
     return out.select("id", "employee_id", "payment_date", "amount", "dismiss_date")
 
 
@@ -177,7 +186,7 @@ def manager_dismissed_check(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
         .when(F.col("_m_dismiss") <= F.lit(as_of), F.lit("manager_dismissed"))
         .alias("issue"),
     ).filter(F.col("issue").isNotNull())
-    return active.join(bounded_broadcast(classified), "manager_id").select("employee_id", "manager_id", "issue")
+    return active.join(broadcast_if_few(classified), "manager_id").select("employee_id", "manager_id", "issue")
 
 
 def late_salary_changes(db: Db, threshold_days: int = 30) -> DataFrame:

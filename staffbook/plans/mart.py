@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffbook.functions.dates import as_date, year_diff
 from staffbook.functions.text import TOP_MANAGEMENT, full_name, short_name, status
-from staffbook.operators.lookup import with_department
+from staffbook.operators.lookup import bounded_broadcast, with_department
 from staffbook.sources.tables import Db
 
 MART_COLUMNS = [
@@ -42,11 +42,14 @@ def employee_mart(db: Db, as_of: dt.date | str = AS_OF, with_manager: bool = Tru
     as_of = as_date(as_of)
     e = with_department(db.employees, db.positions, db.departments, how="left")
     if with_manager:
-        m = db.employees.select(
+        # One name per referenced manager; broadcast when its estimate is small,
+        # else a shuffle join whose hot manager keys adaptive execution splits.
+        referenced = db.employees.select(F.col("manager_id").alias("_m_id")).filter(F.col("_m_id").isNotNull()).distinct()
+        names = db.employees.select(
             F.col("id").alias("_m_id"),
             short_name("last_name", "first_name").alias("_m_short"),
-        )
-        e = e.join(m, e.manager_id == m._m_id, "left")
+        ).join(referenced, "_m_id", "left_semi")
+        e = e.join(bounded_broadcast(names), e.manager_id == F.col("_m_id"), "left")
         manager = F.coalesce(F.col("_m_short"), F.lit(TOP_MANAGEMENT))
     else:
         manager = F.lit(None).cast("string")
