@@ -20,6 +20,13 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def parse_date(c: Column | str) -> Column:
+    """A date from text written as ``yyyyMMdd`` or ISO ``yyyy-MM-dd``; NULL when it is neither."""
+    text = F.trim(col_(c))
+    compact = F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.coalesce(compact, F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def year_diff(later: Column | str | dt.date, earlier: Column | str) -> Column:
     """Year boundaries crossed between two dates: 31 Dec to 1 Jan counts as 1."""
     a = F.lit(as_date(later)) if isinstance(later, (dt.date,)) else col_(later)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import as_date, month_start, quarter_start, year_diff
-from staffbook.functions.money import ratio2
+from staffbook.functions.money import percent_of, ratio2
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import bounded_broadcast, employee_departments
@@ -230,6 +230,27 @@ def approx_pay_percentiles(db: Db, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def department_monthly_budget(db: Db) -> DataFrame:
+    """Monthly cost of the active staff at current rates, per department.
+
+    Salary is the stored monthly salary; the bonus is salary x bonus percent /
+    100 rounded to cents per employee, as the monthly bonus run pays it.
+    Employees without a salary or a known department are left out.
+    """
+    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
+    e = _active_paid(db).select(
+        F.col("id").alias("employee_id"),
+        "salary",
+        percent_of("salary", F.coalesce(F.col("bonus_percent"), F.lit(0))).alias("bonus"),
+    ).join(depts, "employee_id")
+    out = e.groupBy("department_name").agg(
+        F.count(F.lit(1)).alias("active_staff"),
+        F.sum("salary").cast("decimal(38,2)").alias("salary_budget"),
+        F.sum("bonus").cast("decimal(38,2)").alias("bonus_budget"),
+    )
+    return out.withColumn("total_budget", (F.col("salary_budget") + F.col("bonus_budget")).cast("decimal(38,2)"))
+
+
 # ------------------------------------------------------------ dismissals
 
 

@@ -547,3 +547,8 @@ def workforce_db_build(spark: SparkSession, root: str, out_dir: str | None = Non
         Db(spark, root), job_dir(spark, root, "workforce_db_build", out_dir),
         MANAGER_RULES, HIRE_DATE_RULES, COHORT, PROMOTION, overrides,
     )
+
+
+def department_monthly_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly salary and bonus cost of the active staff per department."""
+    return analytics.department_monthly_budget(Db(spark, root))

@@ -19,6 +19,7 @@ CASES = [
     "salary_vs_position_median",
     "dismissals_by_reason",
     "plan_fulfilment",
+    "department_monthly_budget",
 ]
 
 
@@ -68,3 +69,13 @@ def test_pay_percentiles_rank_within_tolerance(spark, request, which):
                 assert values[exact_rank - 1] == value
             else:
                 assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_parse_date_reads_compact_and_iso_text(spark):
+    import datetime as dt
+
+    from staffbook.functions.dates import parse_date
+
+    df = spark.createDataFrame([("20260401",), ("2026-04-01",), (" 2026-04-01 ",), ("April",), (None,)], "t string")
+    got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
+    assert got == [dt.date(2026, 4, 1)] * 3 + [None, None]
