@@ -2,20 +2,21 @@
 position per employee. Versions hold closed day intervals; the open version has
 a NULL ``date_to`` and stays open after dismissal.
 
-Applying changes is one shuffle by employee: existing versions and changes are
-unioned, a window ordered by (date_from, seq desc) keeps the day's last change
-(a change beats an existing version only with a higher ``seq``; on equal
-``seq`` the stored version and its id are kept, so a replay changes nothing),
-and a second window over the same partitioning recomputes ``date_to`` with
-``lead``. New versions get ids above the current maximum derived from their
-``seq``, which is unique per change, so no global numbering pass is needed.
+Applying changes: existing versions and changes are unioned and an aggregate
+per (employee, date_from) keeps the day's last change (a change beats an
+existing version only with a higher ``seq``; on equal ``seq`` the stored
+version and its id are kept, so a replay changes nothing); ``date_to`` is then
+recomputed from the next version's start (``operators.sequence``, which also
+splits an employee with a huge number of versions over many tasks). New
+versions get ids above the current maximum derived from their ``seq``, which
+is unique per change, so no global numbering pass is needed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import as_date
@@ -23,6 +24,7 @@ from staffbook.functions.money import growth2
 from staffbook.operators.dedupe import distinct_changes
 from staffbook.operators.intervals import covers
 from staffbook.operators.ranking import assign_keys
+from staffbook.operators.sequence import with_neighbours
 from staffbook.sources.schemas import HISTORY_COLUMNS, PERCENT_HISTORY
 
 INITIAL_SEQ = -1
@@ -106,13 +108,14 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     ).withColumn("_stored", F.lit(0))
     old = history.select(*HISTORY_COLUMNS).withColumn("_stored", F.lit(1))
     both = old.unionByName(new)
-    by_day = Window.partitionBy("employee_id").orderBy("date_from", F.desc("seq"), F.desc("_stored"), F.desc("id"))
-    first_of_day = F.lag("date_from").over(by_day)
-    kept = both.withColumn("_prev_day", first_of_day).filter(
-        F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("date_from"))
+    # The day's last change: highest seq, the stored version on a tie (a replay), then the highest id.
+    rank = F.struct("seq", "_stored", "id")
+    value = F.struct(*[F.col(c) for c in HISTORY_COLUMNS if c not in ("employee_id", "date_from")])
+    kept = both.groupBy("employee_id", "date_from").agg(F.max_by(value, rank).alias("_v")).select(
+        "employee_id", "date_from", "_v.*"
     )
-    w = Window.partitionBy("employee_id").orderBy("date_from")
-    out = kept.withColumn("date_to", F.date_sub(F.lead("date_from").over(w), 1))
+    out = with_neighbours(kept, "employee_id", ["date_from"], ["date_from"])
+    out = out.withColumn("date_to", F.date_sub(F.col("next_date_from"), 1))
     if min_seq is not None:
         out = out.withColumn(
             "id", F.coalesce(F.col("id"), F.lit(max_id) + F.col("seq") - F.lit(min_seq) + F.lit(1))
@@ -122,9 +125,8 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def open_version_problems(history: DataFrame) -> DataFrame:
     """Employees with more than one open version or overlapping versions (must be empty)."""
-    w = Window.partitionBy("employee_id").orderBy("date_from", "id")
-    nxt = F.lead("date_from").over(w)
-    flagged = history.withColumn("_next", nxt).withColumn(
+    flagged = with_neighbours(history, "employee_id", ["date_from", "id"], ["date_from"])
+    flagged = flagged.withColumnRenamed("next_date_from", "_next").drop("prev_date_from").withColumn(
         "_overlap",
         F.col("_next").isNotNull() & (F.col("date_to").isNull() | (F.col("date_to") >= F.col("_next"))),
     )
@@ -160,9 +162,9 @@ def employees_in_line(employees: DataFrame, history: DataFrame, as_of: dt.date |
 
 def integrity_issues(history: DataFrame, employees: DataFrame) -> DataFrame:
     """Broken histories: one row per employee and issue with the number of occurrences."""
-    w = Window.partitionBy("employee_id").orderBy("date_from", "id")
-    nxt = F.lead("date_from").over(w)
-    h = history.select("employee_id", "id", "date_from", "date_to").withColumn("_next", nxt)
+    h = history.select("employee_id", "id", "date_from", "date_to")
+    h = with_neighbours(h, "employee_id", ["date_from", "id"], ["date_from"])
+    h = h.withColumnRenamed("next_date_from", "_next").drop("prev_date_from")
     hires = employees.select(F.col("id").alias("employee_id"), "hire_date")
     h = h.join(hires, "employee_id", "left")
     per = h.groupBy("employee_id").agg(
@@ -190,8 +192,8 @@ def integrity_issues(history: DataFrame, employees: DataFrame) -> DataFrame:
 def raise_summary(history: DataFrame) -> DataFrame:
     """Per employee: versions, first and current salary, raises and overall growth."""
     order = F.struct("date_from", "seq", "id")
-    w = Window.partitionBy("employee_id").orderBy("date_from", "seq", "id")
-    h = history.withColumn("_raise", F.col("salary") > F.lag("salary").over(w))
+    h = with_neighbours(history, "employee_id", ["date_from", "seq", "id"], ["salary"])
+    h = h.withColumn("_raise", F.col("salary") > F.col("prev_salary"))
     per = h.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min_by("salary", order).alias("first_salary"),
