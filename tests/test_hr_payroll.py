@@ -80,3 +80,26 @@ def test_ambiguous_holder_fails(spark):
     ])
     with pytest.raises(hr.AmbiguousHolder):
         hr.assign_managers_by_position(emps, [hr.ManagerRule(802, holder_of=899)])
+
+
+def test_restarted_hire_and_cohort_add_nothing_twice(spark, small_dir, out_dir):
+    new1 = jobs.hr_hire(spark, small_dir, out_dir).count()
+    jobs.hr_hire(spark, small_dir, out_dir)
+    snap = spark.read.parquet(f"{out_dir}/tables/employees_hired")
+    base = spark.read.parquet(f"{small_dir}/employees.parquet").count()
+    assert snap.count() == base + new1 == snap.select("id").distinct().count()
+    first = jobs.hr_dismiss_cohort(spark, small_dir, out_dir).count()
+    jobs.hr_dismiss_cohort(spark, small_dir, out_dir)
+    log = jobs.batched_table(spark, small_dir, "dismissals", out_dir=out_dir)
+    assert log.count() == spark.read.parquet(f"{small_dir}/dismissals.parquet").count() + first
+
+
+def test_batch_with_unknown_employee_is_rejected_whole(spark, small_dir, out_dir):
+    # Invented batch: one valid payment and one for an employee that does not exist.
+    batch = spark.createDataFrame(
+        [(1, "Bonus", Decimal("10.00"), dt.date(2026, 8, 14), 3), (10**12, "Bonus", Decimal("10.00"), dt.date(2026, 8, 14), 3)],
+        "employee_id bigint, type string, amount decimal(18,2), payment_date date, bonus_type_id bigint",
+    )
+    assert jobs.post_batch(spark, small_dir, batch, "invented", out_dir).count() == 0
+    assert jobs.batched_table(spark, small_dir, "payroll", out_dir=out_dir).count() == \
+        spark.read.parquet(f"{small_dir}/payroll.parquet").count()
