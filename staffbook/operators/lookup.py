@@ -9,7 +9,7 @@ from staffbook.sources.workspace import shared_dir
 
 # Largest estimated size we broadcast. Departments and positions are small fixed
 # tables; the check keeps a grown dimension on the shuffle-join path instead.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
