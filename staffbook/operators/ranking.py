@@ -22,6 +22,11 @@ from staffbook.sources.workspace import shared_dir
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... N following ``order``, which must be a total order."""
+    return ranked_with_total(df, order, rank_col)[0]
+
+
+def ranked_with_total(df: DataFrame, order: list[Column], rank_col: str = "rank") -> tuple[DataFrame, int]:
+    """``global_rank`` and the number of rows N, known from the per-partition counts."""
     shared_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
@@ -40,7 +45,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     table = spark.createDataFrame(offsets, "_pid int, _m0 bigint, _off bigint")
     ranked = tagged.join(F.broadcast(table), "_pid")
     ranked = ranked.withColumn(rank_col, F.col("_off") + (F.col("_mid") - F.col("_m0")) + F.lit(1))
-    return ranked.drop("_pid", "_mid", "_m0", "_off")
+    return ranked.drop("_pid", "_mid", "_m0", "_off"), running
 
 
 def tile(rank: Column, n: Column, k: int) -> Column:
@@ -58,8 +63,7 @@ def tile(rank: Column, n: Column, k: int) -> Column:
 
 def with_tile(df: DataFrame, order: list[Column], k: int, tile_col: str = "tile") -> DataFrame:
     """Add the ``ntile(k)`` bucket over the whole table in ``order`` (a total order)."""
-    ranked = global_rank(df, order, "_rank")
-    total = ranked.count()
+    ranked, total = ranked_with_total(df, order, "_rank")
     out = ranked.withColumn(tile_col, tile(F.col("_rank"), F.lit(total), k))
     return out.drop("_rank")
 
