@@ -10,12 +10,13 @@ values of a group rather than on its rows, which keeps a hot group small.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import as_date, month_start, quarter_start, year_diff
-from staffbook.functions.money import percent_of, ratio2
+from staffbook.functions.money import growth2, percent_of, ratio2
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import bounded_broadcast, employee_departments
@@ -78,6 +79,25 @@ def employee_monthly_pay(db: Db) -> DataFrame:
     )
 
 
+def pay_jump_audit(db: Db, threshold: str = "0.50") -> DataFrame:
+    """Employee-months whose total pay moved by at least ``threshold`` (as a ratio) on the
+    employee's previous month with payments.
+
+    Built on the monthly statement (at most one row per employee and month), so
+    the per-employee window holds one row per month however large the payee.
+    """
+    monthly = employee_monthly_pay(db).select("employee_id", "pay_month", "total")
+    w = Window.partitionBy("employee_id").orderBy("pay_month")
+    out = monthly.withColumn("previous_month", F.lag("pay_month").over(w)).withColumn(
+        "previous_total", F.lag("total").over(w)
+    )
+    out = out.withColumn("change_rate", growth2("total", "previous_total"))
+    limit = F.lit(Decimal(threshold))
+    return out.filter(F.abs(F.col("change_rate")) >= limit).select(
+        "employee_id", "pay_month", "total", "previous_month", "previous_total", "change_rate"
+    )
+
+
 def bonus_payout_by_type(db: Db) -> DataFrame:
     """Bonus payments per calendar quarter and bonus type name (NULL when missing or unknown)."""
     p = _ledger(db, "type", "amount", "payment_date", "bonus_type_id").filter(payment_kind("type") == "bonus")

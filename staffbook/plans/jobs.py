@@ -552,3 +552,8 @@ def workforce_db_build(spark: SparkSession, root: str, out_dir: str | None = Non
 def department_monthly_budget(spark: SparkSession, root: str) -> DataFrame:
     """Monthly salary and bonus cost of the active staff per department."""
     return analytics.department_monthly_budget(Db(spark, root))
+
+
+def pay_jump_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Employee-months whose pay moved by half or more on the previous paid month."""
+    return analytics.pay_jump_audit(Db(spark, root))

@@ -20,6 +20,7 @@ CASES = [
     "dismissals_by_reason",
     "plan_fulfilment",
     "department_monthly_budget",
+    "pay_jump_audit",
 ]
 
 
