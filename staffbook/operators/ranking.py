@@ -13,7 +13,7 @@ Company-wide quartiles and new surrogate keys both use this numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.money import floor_div
@@ -73,3 +73,28 @@ def assign_keys(df: DataFrame, order: list[Column], start: Column | int, key_col
     ranked = global_rank(df, order, "_rank")
     base = start if isinstance(start, Column) else F.lit(start)
     return ranked.withColumn(key_col, (base + F.col("_rank")).cast("bigint")).drop("_rank")
+
+
+def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str = "running") -> DataFrame:
+    """Add ``out_col``: the sum of ``weight`` over all rows up to and including this one in ``order``.
+
+    The same partition tagging as ``global_rank``: each range partition sums its
+    rows in order, and the totals of earlier partitions (one number per
+    partition) are added from a broadcast table.
+    """
+    shared_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sums = tagged.groupBy("_pid").agg(F.sum(weight).alias("_s")).collect()
+    offsets, running = [], 0
+    for row in sorted(sums, key=lambda r: r["_pid"]):
+        offsets.append((row["_pid"], running))
+        running += row["_s"] or 0
+    table = df.sparkSession.createDataFrame(offsets, "_pid int, _off bigint")
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(table), "_pid").withColumn(out_col, F.col("_off") + F.sum(weight).over(within))
+    return out.drop("_pid", "_mid", "_off")

@@ -4,7 +4,8 @@ Every aggregation over the ledger first collapses copies by payment id and
 then sums per employee and month (or quarter) with a map-side partial
 aggregate, so later joins see at most one row per employee and period.
 Rank-like results (median, dense rank) are computed on the distinct salary
-values of a group rather than on its rows, which keeps a hot group small.
+values of a group and numbered by one global sort, so a hot group is neither
+sorted in one task nor held whole anywhere.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from staffbook.functions.dates import as_date, month_start, quarter_start, year_
 from staffbook.functions.money import growth2, percent_of, ratio2
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
-from staffbook.operators.lookup import bounded_broadcast, employee_departments
+from staffbook.operators.lookup import bounded_broadcast, broadcast_if_few, employee_departments
+from staffbook.operators.ranking import global_rank, running_total
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
 
@@ -190,38 +192,39 @@ def _active_paid(db: Db) -> DataFrame:
 def dept_pay_rank(db: Db) -> DataFrame:
     """Dense rank of salary (highest first) among active employees of each department.
 
-    The rank of a salary is computed once per distinct (department, salary) and
-    joined back, so a large department ranks its distinct salaries only.
+    Distinct (department, salary) levels are numbered by one global sort, which
+    spreads a large department over many tasks; a level's dense rank is its
+    number minus the number of its department's first level, plus one.
     """
     depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
     e = _active_paid(db).select(F.col("id").alias("employee_id"), "salary").join(depts, "employee_id")
     levels = e.select("department_name", "salary").distinct()
-    w = Window.partitionBy("department_name").orderBy(F.desc("salary"))
-    ranked = levels.withColumn("pay_rank", F.dense_rank().over(w).cast("int"))
+    numbered = global_rank(levels, [F.asc("department_name"), F.desc("salary")], "_n")
+    first = broadcast_if_few(numbered.groupBy("department_name").agg(F.min("_n").alias("_first")))
+    ranked = numbered.join(first, "department_name").select(
+        "department_name", "salary", (F.col("_n") - F.col("_first") + 1).cast("int").alias("pay_rank")
+    )
     return e.join(ranked, ["department_name", "salary"]).select("employee_id", "department_name", "salary", "pay_rank")
 
 
-def _kth_smallest(counts: DataFrame, group: str, k_col: str) -> DataFrame:
-    """Per group, the smallest value whose cumulative count reaches ``k_col``.
+def salary_vs_position_median(db: Db) -> DataFrame:
+    """Each active employee's salary against the median (the ceil(n/2)-th smallest) of the position.
 
-    ``counts`` has one row per (group, value) with ``cnt`` and the group's ``k_col``.
+    Salaries are counted per (position, salary); a running total over one
+    global sort of those counts finds, per position, the first salary whose
+    cumulative count reaches ceil(n/2), so no position is sorted in one task.
     """
-    w = Window.partitionBy(group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("cnt").over(w))
-    hit = cum.filter(F.col("_cum") >= F.col(k_col))
-    return hit.groupBy(group).agg(F.min("value").alias("value"))
-
-
-def salary_vs_position_median(db: Db) -> DataFrame:
-    """Each active employee's salary against the median (the ceil(n/2)-th smallest) of the position."""
     e = _active_paid(db).filter(F.col("position_id").isNotNull()).select(
         F.col("id").alias("employee_id"), "position_id", "salary"
     )
     counts = e.groupBy("position_id", F.col("salary").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-    n = Window.partitionBy("position_id")
-    counts = counts.withColumn("_k", F.ceil(F.sum("cnt").over(n) / 2))
-    medians = _kth_smallest(counts, "position_id", "_k").withColumnRenamed("value", "position_median")
-    out = e.join(bounded_broadcast(medians), "position_id")
+    run = running_total(counts, [F.asc("position_id"), F.asc("value")], "cnt", "_cum")
+    per = broadcast_if_few(run.groupBy("position_id").agg(
+        F.sum("cnt").alias("_n"), F.min(F.col("_cum") - F.col("cnt")).alias("_start")
+    ))
+    hit = run.join(per, "position_id").filter(F.col("_cum") - F.col("_start") >= F.ceil(F.col("_n") / 2))
+    medians = hit.groupBy("position_id").agg(F.min("value").alias("position_median"))
+    out = e.join(broadcast_if_few(medians), "position_id")
     return out.select(
         "employee_id",
         "position_id",
