@@ -39,3 +39,20 @@ def test_keys_and_tiles_match_brute_force(spark):
             expect[i] = t
         pos += size
     assert tiles == expect
+
+
+def test_running_total_matches_brute_force(spark):
+    from staffbook.operators.ranking import running_total
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [(g, v, (g * 31 + v) % 7 + 1) for g in range(3) for v in range(40)]
+        df = spark.createDataFrame(rows, "g int, v int, w bigint").repartition(5)
+        got = {(r.g, r.v): r.running for r in running_total(df, [F.asc("g"), F.asc("v")], "w").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    total, want = 0, {}
+    for g, v, w in sorted(rows):
+        total += w
+        want[(g, v)] = total
+    assert got == want
