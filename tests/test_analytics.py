@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_matches, duck
 from staffbook.plans import jobs

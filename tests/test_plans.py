@@ -4,7 +4,7 @@ unpartitioned windows; quartile sizes; history shape; partition-count independen
 import pytest
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, checks, history, ingest, jobs, mart, payroll, reports
+from staffbook.plans import analytics, checks, history, ingest, mart, payroll, reports
 from staffbook.sources.tables import Db
 
 PLANNED = {
