@@ -65,3 +65,28 @@ def test_rerun_and_replay_change_nothing(spark, small_dir, out_dir):
     replayed = history.apply_changes(written, accepted)
     assert sorted(tuple(r) for r in replayed.collect()) == sorted(tuple(r) for r in written.collect())
     assert "employees" in list_names(spark, f"{out_dir}/salary_change_batch")
+
+
+def test_planted_employee_rows(spark):
+    import datetime as dt
+
+    from staffbook.plans import ingest
+    from staffbook.sources.schemas import SCHEMAS
+
+    d = dt.date(2020, 1, 1)
+    # Invented staff: a repeated e-mail, two missing e-mails (equal to each other), a name of
+    # 51 code points, an unknown position and a manager outside the snapshot.
+    rows = [
+        (1, "Ann", "Lee", None, None, "a@x", 10, None, d, None, None, None),
+        (2, "Bob", "Lee", None, None, "a@x", 10, 1, d, None, None, None),
+        (3, "Cy", "Ray", None, None, None, 10, 1, d, None, None, None),
+        (4, "Di", "Ray", None, None, None, 10, 1, d, None, None, None),
+        (5, "Ю" * 51, "Ray", None, None, "e@x", 99, 77, d, None, None, None),
+    ]
+    emps = spark.createDataFrame(rows, SCHEMAS["employees"])
+    positions = spark.createDataFrame([(10, "Clerk", 1)], SCHEMAS["positions"])
+    out = {r.id: sorted(r.broken_rules) for r in ingest.validate_employees(emps, positions).collect()}
+    assert out[1] == [] and out[3] == []
+    assert out[2] == ["email_duplicate"]
+    assert out[4] == ["email_duplicate"]
+    assert out[5] == ["first_name_length", "manager_unknown", "position_unknown"]
