@@ -5,7 +5,9 @@ is handled by ``foreachBatch``:
 
 * salary history and employee dismissal dates keep their state in the output
   table itself: batch ``n`` reads the snapshot of batch ``n - 1`` (or the base
-  table), applies its rows and writes snapshot ``n``. A batch that is run again
+  table), applies its rows and writes snapshot ``n``. The first history
+  snapshot normalises every employee; later batches regroup only the
+  employees whose changes they carry. A batch that is run again
   after a failure rewrites the same snapshot from the same input, so
   ``foreachBatch``'s at-least-once delivery yields exactly-once results;
 * the ledger streams drop redelivered payment ids with ``dropDuplicates`` on
@@ -88,9 +90,13 @@ def maintain_history(spark: SparkSession, base_root: str, feed_dir: str, out_dir
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = latest_snapshot(spark, snaps, "salary_history", before=batch_id)
-        base = prev if prev is not None else db.salary_history
         changes = history.applicable_changes(batch, db.employees)
-        replace(history.apply_changes(base, changes), posixpath.join(snaps, f"batch={batch_id}"))
+        if prev is None:
+            # The first snapshot normalises every employee's intervals.
+            new = history.apply_changes(db.salary_history, changes)
+        else:
+            new = history.apply_changes_to_touched(prev, changes)
+        replace(new, posixpath.join(snaps, f"batch={batch_id}"))
 
     _run(read_feed(spark, feed_dir, "salary_changes", file_glob, max_files_per_trigger), handle,
          posixpath.join(out_dir, "_checkpoints", "salary_history"))
