@@ -212,15 +212,36 @@ def department_quarterly_series(db: Db) -> DataFrame:
 
 
 def accrual_vs_cash_gap(db: Db, quarter: dt.date | str = CASH_QUARTER, periods=ACCRUAL_2026, target=TARGET_PERIOD) -> DataFrame:
-    """Per department, accrual-basis minus cash-basis total for the same quarter."""
-    cash = department_cash(db, quarter).select("department_name", F.col("total").alias("cash_total"))
-    accrual = department_accrual(db, periods, target).select("department_name", F.col("total").alias("accrual_total"))
-    out = cash.join(accrual, "department_name", "full")
-    return out.select(
+    """Per department, accrual-basis minus cash-basis total for the same quarter.
+
+    Both totals come from one pass over the ledger: each employee's payments are
+    summed inside the cash quarter and inside the target accrual period at
+    once, and only those two date ranges are read from the files.
+    """
+    q = as_date(quarter)
+    q_end = F.date_sub(F.add_months(F.lit(q), 3), 1)
+    acc = next(p for p in periods if p.name == target)
+    day = F.col("payment_date")
+    in_cash = day.between(F.lit(q), q_end)
+    in_acc = day.between(F.lit(acc.start), F.lit(acc.end))
+    p = db.payroll.select("id", "employee_id", "amount", "payment_date").filter(in_cash | in_acc)
+    per = distinct_payments(p).groupBy("employee_id").agg(
+        F.count_if(in_cash).alias("_nc"),
+        F.sum(F.when(in_cash, F.col("amount"))).alias("_tc"),
+        F.count_if(in_acc).alias("_na"),
+        F.sum(F.when(in_acc, F.col("amount"))).alias("_ta"),
+    )
+    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
+    g = per.join(depts, "employee_id").groupBy("department_name").agg(
+        F.sum("_nc").alias("_nc"), F.sum("_tc").alias("_tc"), F.sum("_na").alias("_na"), F.sum("_ta").alias("_ta")
+    )
+    cash = F.when(F.col("_nc") > 0, whole("_tc"))
+    accrual = F.when(F.col("_na") > 0, whole("_ta"))
+    return g.select(
         "department_name",
-        "cash_total",
-        "accrual_total",
-        (F.col("accrual_total") - F.col("cash_total")).alias("gap"),
+        cash.alias("cash_total"),
+        accrual.alias("accrual_total"),
+        (accrual - cash).alias("gap"),
     )
 
 
