@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staffbook.functions.money import col_
 
+# Labels: the manager shown for people without one, and the two employee statuses.
 TOP_MANAGEMENT = "Top management"
 ACTIVE = "Active"
 DISMISSED = "Dismissed"

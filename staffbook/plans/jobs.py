@@ -288,6 +288,9 @@ def employees_apply_changes(spark: SparkSession, root: str, out_dir: str | None
 
 # ------------------------------------------------------ workforce changes
 
+# Parameters of the standard workforce runs: the dismissal cohort, the manager
+# rules (first match by position), the hire-date rules (first match wins), the
+# promotion, and the personal indexation overrides (employee id, new salary).
 COHORT = dict(position_id=202, hired_from="2024-06-01", hired_to="2025-01-01", dismiss_date="2026-09-15",
               reason_id=3, recorded_at=dt.datetime(2026, 8, 1))
 MANAGER_RULES = (

@@ -33,6 +33,8 @@ from staffbook.operators.ranking import with_tile
 from staffbook.plans.mart import AS_OF, employee_mart
 from staffbook.sources.tables import Db
 
+# Report parameters: the cash quarter, the accrual target period, and the
+# quartile segment labels from the top quartile to the bottom one.
 CASH_QUARTER = dt.date(2026, 4, 1)
 TARGET_PERIOD = "Q2"
 SEGMENTS = ("Top 25% (leaders)", "Above average", "Below average", "Budget group")
