@@ -14,16 +14,14 @@ part's table at a time; texts are scanned against every part.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffbook.llm.batches import slices, table, texts
-from staffbook.llm.workers import map_arrow
+from staffbook.llm.workers import add_columns
 
 PART_BYTES = 64 << 20
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -84,65 +82,86 @@ class Windows:
                 starts, at, hashes = starts[~equal], at[~equal] + 1, hashes[~equal]
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 10, text: str = "text",
-               item: str = "item_id", item_text: str = "text") -> DataFrame:
+def _parts(benchmark: DataFrame, item: str, text: str) -> list:
+    """The test items in broadcasts of about ``PART_BYTES`` of text."""
+    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n = -(-size // PART_BYTES) or 1
+    rows = benchmark.select(item, text).dropna().distinct()
+    part = F.pmod(F.xxhash64(item, text), F.lit(n))
+    return [
+        benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows.filter(part == k).collect()])
+        for k in range(n)
+    ]
+
+
+def _search(some: list[str], tables: Iterable[Windows]) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[list[str]]]:
+    """For each text: its number of words, the covered runs of words, and the items found."""
+    found = [words(t) for t in some]
+    lengths = np.array([len(w) for w in found], np.int64)
+    # One unknown word stands after each text, so that no window crosses into the next.
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    owner = np.repeat(np.arange(len(found)), lengths + 1)
+    cover = np.zeros(len(owner) + 1, np.int64)
+    items: list[set[str]] = [set() for _ in found]
+    for part in tables:
+        codes = np.full(len(owner), -1, np.int64)
+        for start, text in zip(starts.tolist(), found):
+            codes[start:start + len(text)] = list(map(part.ids.get, text, repeat(-1)))
+        for at, length, rows in part.scan(codes):
+            np.add.at(cover, at, 1)
+            np.add.at(cover, at + length, -1)
+            holders = part.tables[length][2]
+            for document, row in np.unique(np.stack([owner[at], rows], 1), axis=0).tolist():
+                items[document].update(part.items[k] for k in holders[row])
+    hit = np.concatenate([[False], np.cumsum(cover[:-1]) > 0, [False]])
+    hits: list[list[tuple[int, int]]] = [[] for _ in found]
+    for start, end in np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2).tolist():
+        first = int(starts[owner[start]])
+        hits[owner[start]].append((start - first, end - first))
+    return lengths, hits, [sorted(i) for i in items]
+
+
+def _searcher(parts: list, n: int):
+    """The search of one task; a single part's table is built once, several are built in turn for each batch."""
+    tables = [Windows(parts[0].value, n)] if len(parts) == 1 else None
+    return lambda some: _search(some, tables or (Windows(p.value, n) for p in parts))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 10, text: str = "text", item: str = "item_id",
+               item_text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add to each document the test passages that it holds.
 
-    Returns every row of ``documents`` with its columns but those of the same
-    names as the added ones: ``n_words``; ``hits``, the covered words as merged
-    ``[start, end)`` runs; and ``items``, the distinct ids (as strings, sorted)
-    of test items with a window in the text. A null text has no words, null or
+    Returns every row with its columns (or those in ``keep``) and ``n_words``;
+    ``hits``, the covered words as merged ``[start, end)`` runs; and ``items``,
+    the distinct ids, as sorted strings, of test items with a window in the
+    text. Columns of these names are replaced. A null text has no words, null or
     empty test items have no windows, and an empty test set hits nothing.
     """
-    spark = documents.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    n_parts = -(-size // PART_BYTES) or 1
-    parts = []
-    for part in range(n_parts):
-        rows = benchmark.filter(F.pmod(F.xxhash64(item, item_text), F.lit(n_parts)) == part)
-        rows = rows.filter(F.col(item).isNotNull()).select(item, item_text).distinct().collect()
-        parts.append(spark.sparkContext.broadcast([tuple(r) for r in rows]))
-    added = ("n_words", "hits", "items")
-    kept = documents.drop(*added)
-    schema = kept.limit(0).toArrow().schema
-    for name, kind in zip(added, (pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
-                                  pa.list_(pa.string()))):
-        schema = schema.append(pa.field(name, kind))
-
-    def scan(batches):
-        tables = [Windows(parts[0].value, n)] if len(parts) == 1 else None
-        for batch in slices(batches, text):
-            found = [words(t) for t in texts(batch, text)]
-            lengths = np.array([len(w) for w in found], np.int64)
-            # One unknown word stands between two texts, so that no window crosses them.
-            starts = np.cumsum(lengths + 1) - lengths - 1
-            owner = np.repeat(np.arange(len(found)), lengths + 1)
-            cover = np.zeros(len(owner) + 1, np.int64)
-            items: dict[int, set[str]] = {}
-            for part in tables or (Windows(p.value, n) for p in parts):
-                codes = np.full(len(owner), -1, np.int64)
-                for start, some in zip(starts.tolist(), found):
-                    codes[start:start + len(some)] = list(map(part.ids.get, some, repeat(-1)))
-                for at, length, rows in part.scan(codes):
-                    np.add.at(cover, at, 1)
-                    np.add.at(cover, at + length, -1)
-                    holders = part.tables[length][2]
-                    for document, row in np.unique(np.stack([owner[at], rows], 1), axis=0).tolist():
-                        items.setdefault(document, set()).update(part.items[k] for k in holders[row])
-            hit = np.concatenate([[False], np.cumsum(cover[:-1]) > 0, [False]])
-            edges = np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
-            hits: list[list[dict]] = [[] for _ in found]
-            for start, end in edges.tolist():
-                document = int(owner[start])
-                hits[document].append({"start": start - int(starts[document]), "end": end - int(starts[document])})
-            columns = {f.name: batch.column(f.name) for f in schema if f.name not in added}
-            yield table(columns | {
-                "n_words": lengths, "hits": hits,
-                "items": [sorted(items.get(i, ())) for i in range(len(found))],
-            }, schema)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return map_arrow(kept, scan, f"{fields}, n_words bigint, hits array<struct<start:int,end:int>>, items array<string>")
+    parts = _parts(benchmark, item, item_text)
+
+    def scan():
+        search = _searcher(parts, n)
+
+        def columns(some):
+            lengths, hits, items = search(some)
+            return {"n_words": lengths, "items": items,
+                    "hits": [[{"start": a, "end": b} for a, b in runs] for runs in hits]}
+
+        return columns
+
+    return add_columns(documents, text, "n_words bigint, hits array<struct<start:int,end:int>>, items array<string>", scan, keep)
+
+
+def remove_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 10, text: str = "text", item: str = "item_id",
+                 item_text: str = "text") -> DataFrame:
+    """The documents with every test passage cut out of their texts; nulls become empty texts."""
+    parts = _parts(benchmark, item, item_text)
+
+    def scan():
+        search = _searcher(parts, n)
+        return lambda some: {text: [cut_words(t, runs) if runs else t for t, runs in zip(some, search(some)[1])]}
+
+    return add_columns(documents, text, f"`{text}` string", scan).select(documents.columns)
 
 
 def cut_words(text: str, hits: list[tuple[int, int]]) -> str:

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.llm import decontaminate, packing, simhash, token_files
+from staffbook.llm import (
+    decontaminate, labelled, packing, quality, revisions, secrets, simhash, token_files, toxicity, web_archive,
+)
 from staffbook.llm.batches import read_table
 from staffbook.llm.store import fresh_folder
 
@@ -30,7 +32,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test-set passages of 10 words or more in each document."""
     found = decontaminate.find_leaks(
-        read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"), n=10)
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), n=10, keep=["doc_id"])
     covered = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, h: n + h["end"] - h["start"])
     return found.select(
         "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
@@ -49,3 +51,60 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.token_pieces(
         read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=4096)
     return packing.pack(pieces, capacity=4096)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in each document: matches of known patterns, and strings in formats learned from them."""
+    documents = read_table(spark, sf_dir, "documents")
+    found = secrets.find_secrets(documents, secrets.learn_formats(documents), keep=["doc_id"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "format")), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pages written to web archives in ZIP packages, and the records read back from them."""
+    return web_archive.read_archives(web_archive.write_archives(read_table(spark, sf_dir, "pages"), fresh_folder(spark, "archives")))
+
+
+# Labelled documents that a classifier is fitted on, at most.
+FIT_ROWS, FIT_BYTES = 15_000, 100 << 20
+
+
+def fit_sample(documents: DataFrame, sf_dir: str, label: str, folds: int, held: int) -> list[tuple[str, int]]:
+    """A sample of labelled documents outside the held-out fold."""
+    spark = documents.sparkSession
+    labels = read_table(spark, sf_dir, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % folds != held)
+    return labelled.labelled_sample(documents, labels, label, FIT_ROWS, FIT_BYTES)
+
+
+def _scored(spark: SparkSession, sf_dir: str, model, folds: int, held: int) -> DataFrame:
+    scores = quality.score_texts(read_table(spark, sf_dir, "documents"), model, keep=["doc_id"])
+    return scores.select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % folds == held).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is good text; a fifth of the labels is held out for measuring."""
+    sample = fit_sample(read_table(spark, sf_dir, "documents"), sf_dir, "quality", 5, 0)
+    return _scored(spark, sf_dir, quality.fit_quality(sample), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is toxic; a quarter of the labels is held out for measuring."""
+    sample = fit_sample(read_table(spark, sf_dir, "documents"), sf_dir, "toxic", 4, 2)
+    return _scored(spark, sf_dir, toxicity.fit_toxicity(sample), 4, 2)
+
+
+def revision_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How near each document is to a half-rewritten version of it, and to the next document."""
+    return revisions.compare_revisions(read_table(spark, sf_dir, "documents"))
