@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
 
@@ -44,3 +45,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of every (start, length), one after another."""
     before = np.cumsum(lengths) - lengths
     return np.arange(int(lengths.sum()), dtype=np.int64) + np.repeat(starts - before, lengths)
+
+
+def unique_texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``id`` and ``text`` with one row per id: nulls as empty texts, the greatest text of a repeated id, no null ids."""
+    known = documents.filter(F.col(key).isNotNull()).select(
+        F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    if known.groupBy("id").count().filter("count > 1").limit(1).count():
+        known = known.groupBy("id").agg(F.max("text").alias("text"))
+    return known

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.llm import (
-    decontaminate, labelled, packing, quality, revisions, secrets, simhash, token_files, toxicity, web_archive,
+    decontaminate, labelled, packing, quality, repeats, revisions, secrets, simhash, token_files, toxicity, web_archive,
 )
 from staffbook.llm.batches import read_table
 from staffbook.llm.store import fresh_folder
@@ -108,3 +108,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def revision_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How near each document is to a half-rewritten version of it, and to the next document."""
     return revisions.compare_revisions(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document has."""
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffbook.llm.batches import unique_texts
 from staffbook.operators.ranking import ranked_with_total
 from staffbook.sources.workspace import shared_dir
 
@@ -108,13 +109,8 @@ def compare_revisions(documents: DataFrame, key: str = "doc_id", text: str = "te
     repeat one, the greatest text is taken; rows without an id are left out.
     """
     shared_dir(documents.sparkSession)
-    known = documents.filter(F.col(key).isNotNull()).select(
-        F.col(key).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    sizes = known.groupBy("id").agg(F.max(F.char_length("text")).alias("n"), F.count("*").alias("rows"))
-    ranked, total = ranked_with_total(sizes, [F.col("id")], "rank")
-    if ranked.filter("rows > 1").limit(1).count():
-        known = known.groupBy("id").agg(F.max("text").alias("text"))
-        ranked = ranked.drop("n").join(known.select("id", F.char_length("text").alias("n")), "id")
+    known = unique_texts(documents, key, text)
+    ranked, total = ranked_with_total(known.select("id", F.char_length("text").alias("n")), [F.col("id")], "rank")
     before = ranked.select((F.col("rank") % max(total, 1) + 1).alias("rank"), F.col("id").alias("for"), F.col("n").alias("for_n"))
     linked = known.join(ranked.join(before, "rank").select("id", "n", "for", "for_n"), "id")
     half = F.floor(F.col("n") / 2).cast("int")
