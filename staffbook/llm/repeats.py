@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.llm.batches import slices, texts, unique_texts
@@ -137,12 +137,20 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
         schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64())])
         for batch in slices(batches, "text", SCAN_BYTES):
             hashes, owner, _, _ = anchors([t.encode("utf-8") for t in texts(batch, "text")], length)
-            pairs = np.unique(np.stack([owner, hashes], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), batch.column("id").take(pa.array(pairs[:, 0]))], schema=schema)
-
-    marked = map_arrow(known, mark, "anchor bigint, id bigint")
-    shared = marked.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    wanted = marked.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+            # In text that repeats itself, one anchor follows another.
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[new]), batch.column("id").take(pa.array(owner[new]))], schema=schema)
+
+    # Whole copies need no search: every string of theirs stands in the first of them.
+    first = known.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("id")).select("id")
+    originals = known.join(first, "id")
+    same = Window.partitionBy("anchor")
+    wanted = (
+        map_arrow(originals, mark, "anchor bigint, id bigint")
+        .withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).filter("low < high")
+        .groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    )
 
     def surround(batches):
         schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("at", pa.int32()), ("around", pa.binary()),
@@ -173,7 +181,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
             ], schema=schema)
 
     contexts = map_arrow(
-        known.join(wanted, "id"), surround,
+        originals.join(wanted, "id"), surround,
         "anchor bigint, id bigint, at int, around binary, n_before smallint, n_after smallint")
 
     def compare(batches):
@@ -209,8 +217,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
         schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", span), ("kept", pa.binary())])
         for batch in slices(batches, "text"):
             rows = []
-            for t, found in zip(texts(batch, "text"), batch.column("runs").to_pylist()):
+            columns = (batch.column(c).to_pylist() for c in ("runs", "original"))
+            for t, found, original in zip(texts(batch, "text"), *columns):
                 raw, removed, kept, last = t.encode("utf-8"), [], [], 0
+                if not original and len(raw) >= length:
+                    found = [{"start": 0, "end": len(raw)}]
                 for run in sorted(found or (), key=lambda r: r["start"]):
                     if removed and run["start"] <= removed[-1]["end"]:
                         removed[-1]["end"] = max(removed[-1]["end"], run["end"])
@@ -223,7 +234,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *[pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:])]], schema=schema)
 
-    return map_arrow(known.join(runs, "id", "left"), cut,
+    original = first.withColumn("original", F.lit(True))
+    return map_arrow(known.join(original, "id", "left").join(runs, "id", "left"), cut,
                      "doc_id bigint, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary")
 
 

@@ -122,7 +122,8 @@ def compare_revisions(documents: DataFrame, key: str = "doc_id", text: str = "te
     sets = edited.select(
         "id", F.col("n").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("edited"), "next").checkpoint()
-    pairs = sets.select("id", F.explode(F.array(
+    # Partitioned by id, the cells of a pair are summed without moving them.
+    pairs = sets.repartition("id").select("id", F.explode(F.array(
         F.struct(F.lit(0).alias("pair"), F.col("own").alias("a"), F.col("edited").alias("b")),
         F.struct(F.lit(1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")),
     )).alias("p")).select("id", "p.*")
