@@ -47,13 +47,13 @@ def ratio2(n: Column | str, d: Column | str) -> Column:
     """``n / d`` rounded to two decimals half away from zero, as ``decimal(10,2)``.
 
     Inputs are whole numbers or decimals with at most two places; the result is
-    NULL when either side is NULL or ``d`` is zero.
+    NULL when either side is NULL, ``d`` is zero, or the ratio is 100 million or more.
     """
     ni, di = cents(n), cents(d)
     an, ad = F.abs(ni), F.abs(di)
     hundredths = floor_div(an * 200 + ad, ad * 2)
     signed = F.when((ni < 0) != (di < 0), -hundredths).otherwise(hundredths)
-    value = (signed * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
+    value = (signed * F.lit(Decimal("0.01"))).try_cast("decimal(10,2)")
     return F.when(di != 0, value)
 
 

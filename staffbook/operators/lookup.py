@@ -32,7 +32,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise ``df`` and broadcast it when it has at most ``max_rows`` rows.
+    """Materialise ``df`` and broadcast it when it has few rows of a small size.
 
     For sets whose size is only known at run time (missing keys, suspects): the
     optimizer's estimate for them grows with their input even when they are
@@ -42,7 +42,8 @@ def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     """
     shared_dir(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    if fixed.limit(max_rows + 1).count() <= max_rows:
+    rows = fixed.count()
+    if rows <= max_rows and rows * fixed._jdf.schema().defaultSize() <= BROADCAST_MAX_BYTES * 4:
         return F.broadcast(fixed)
     return fixed
 

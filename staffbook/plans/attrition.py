@@ -1,16 +1,12 @@
 """Attrition risk: learn from past dismissals, score every active employee.
 
-Features are built per employee with DataFrame joins and aggregates (pay
-level against the position, bonus percent, seniority, raises and time since
-the last salary change from the history, the share of pay that is bonus over
-the last year). A logistic regression from Spark ML is fitted on everyone
-known at ``as_of`` (label: dismissed on or before ``as_of``) and applied to the
-active employees. Training and scoring are distributed; nothing per employee
-goes through the driver.
-
-Salary is missing only for people who have left, which would leak the label,
-so a missing salary is imputed from the position median instead of being
-used as a signal.
+The model looks at everyone employed a year before ``as_of``, with what was known
+on that day, and learns who left in the year that followed. The same features,
+taken on ``as_of``, then give the risk of the employees who are active now.
+Salary, bonus percent and position come from the history version in force on the
+day, raises from earlier versions, and the bonus share from the year's pay before
+it. Training and scoring are distributed; nothing per employee goes through the
+Spark driver.
 """
 
 from __future__ import annotations
@@ -28,6 +24,7 @@ from staffbook.functions.dates import as_date
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import bounded_broadcast, employee_departments
+from staffbook.plans.history import history_as_of
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import shared_dir
@@ -43,53 +40,58 @@ FEATURES = [
 ]
 
 
-def features(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """One feature row per employee with ``label`` (1 = dismissed on or before ``as_of``)."""
-    as_of = as_date(as_of)
-    e = db.employees.select(
-        F.col("id").alias("employee_id"), "position_id", "salary", "bonus_percent", "hire_date", "dismiss_date"
-    )
-    med = (
-        e.filter(F.col("salary").isNotNull() & F.col("position_id").isNotNull())
-        .groupBy("position_id")
-        .agg(F.percentile_approx("salary", 0.5, 1000).alias("_pos_median"))
-    )
-    e = e.join(bounded_broadcast(med), "position_id", "left")
-    salary = F.coalesce(F.col("salary"), F.col("_pos_median"))
-    h = db.salary_history.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.max("date_from").alias("_last_change"),
-        F.countDistinct("salary").alias("_levels"),
+def features(db: Db, day: dt.date | str) -> DataFrame:
+    """One row per employee with a hire date up to ``day``: ``FEATURES`` as known on that day, and ``dismiss_date``."""
+    day = as_date(day)
+    now = history_as_of(db.salary_history, day).select(
+        F.col("employee_id").alias("_e"), "salary", "bonus_percent", "position_id")
+    median = (
+        now.filter("salary is not null and position_id is not null").groupBy(F.col("position_id").alias("_p"))
+        .agg(F.percentile_approx("salary", 0.5, 1000).alias("_median"))
     )
-    year_ago = F.add_months(F.lit(as_of), -12)
-    p = distinct_payments(db.payroll.select("id", "employee_id", "type", "amount", "payment_date"))
-    p = p.filter((F.col("payment_date") >= year_ago) & (F.col("payment_date") < F.lit(as_of)))
-    pay = p.groupBy("employee_id").agg(
+    versions = db.salary_history.filter(F.col("date_from") <= F.lit(day)).groupBy(F.col("employee_id").alias("_h")).agg(
+        F.count(F.lit(1)).alias("_versions"), F.max("date_from").alias("_last_change"),
+        F.countDistinct("salary").alias("_levels"))
+    ledger = db.payroll.select("id", "employee_id", "type", "amount", "payment_date").filter(
+        (F.col("payment_date") >= F.add_months(F.lit(day), -12)) & (F.col("payment_date") < F.lit(day)))
+    pay = distinct_payments(ledger).groupBy(F.col("employee_id").alias("_l")).agg(
         F.sum(F.when(payment_kind("type") == "bonus", F.col("amount")).otherwise(0)).alias("_bonus"),
-        F.sum("amount").alias("_all"),
+        F.sum("amount").alias("_all"))
+    staff = db.employees.filter(F.col("hire_date") <= F.lit(day)).select(
+        F.col("id").alias("employee_id"), "hire_date", "dismiss_date")
+    out = (
+        staff.join(now, F.col("employee_id") == F.col("_e"), "left")
+        .join(bounded_broadcast(median), F.col("position_id") == F.col("_p"), "left")
+        .join(versions, F.col("employee_id") == F.col("_h"), "left").join(pay, F.col("employee_id") == F.col("_l"), "left")
     )
-    out = e.join(h, "employee_id", "left").join(pay, "employee_id", "left")
-    end = F.least(F.coalesce(F.col("dismiss_date"), F.lit(as_of)), F.lit(as_of))
+    tenure = F.datediff(F.lit(day), F.col("hire_date"))
     return out.select(
-        "employee_id",
-        F.when(F.col("dismiss_date").isNotNull() & (F.col("dismiss_date") <= F.lit(as_of)), 1.0).otherwise(0.0).alias("label"),
-        F.coalesce(salary / F.col("_pos_median"), F.lit(1.0)).cast("double").alias("pay_vs_position"),
-        F.coalesce(F.col("bonus_percent"), F.lit(0)).cast("double").alias("bonus_percent_f"),
-        (F.datediff(end, F.col("hire_date")) / 365.25).cast("double").alias("seniority_f"),
-        F.coalesce(F.col("_versions"), F.lit(0)).cast("double").alias("versions_f"),
-        F.coalesce(F.col("_levels") - 1, F.lit(0)).cast("double").alias("raises_f"),
-        F.coalesce(F.datediff(end, F.col("_last_change")), F.datediff(end, F.col("hire_date"))).cast("double").alias("days_since_change_f"),
-        F.coalesce(F.col("_bonus") / F.when(F.col("_all") != 0, F.col("_all")), F.lit(0.0)).cast("double").alias("bonus_share_f"),
-        F.col("dismiss_date").isNull().alias("active"),
+        "employee_id", "dismiss_date",
+        F.coalesce(F.col("salary") / F.col("_median"), F.lit(1.0)).cast("double").alias("pay_vs_position"),
+        F.col("bonus_percent").cast("double").alias("bonus_percent_f"),
+        (tenure / 365.25).cast("double").alias("seniority_f"),
+        F.col("_versions").cast("double").alias("versions_f"),
+        (F.col("_levels") - 1).cast("double").alias("raises_f"),
+        F.coalesce(F.datediff(F.lit(day), F.col("_last_change")), tenure).cast("double").alias("days_since_change_f"),
+        (F.col("_bonus") / F.when(F.col("_all") != 0, F.col("_all"))).cast("double").alias("bonus_share_f"),
     ).fillna(0.0, FEATURES)
 
 
+def training_set(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Everyone employed a year before ``as_of``, with ``label`` 1 for those who left by ``as_of``."""
+    as_of = as_date(as_of)
+    start = F.add_months(F.lit(as_of), -12)
+    day = db.spark.range(1).select(start).first()[0]
+    known = features(db, day).filter(F.col("dismiss_date").isNull() | (F.col("dismiss_date") > F.lit(day)))
+    return known.withColumn("label", F.coalesce(F.col("dismiss_date") <= F.lit(as_of), F.lit(False)).cast("double"))
+
+
 def fit(train: DataFrame):
     """A scaled logistic regression on ``FEATURES``."""
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01),
     ])
     return pipe.fit(train)
 
@@ -98,9 +100,10 @@ def score(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Risk score (probability of dismissal) and risk decile for every active employee."""
     shared_dir(db.spark)
     # Training reads the features several times; a reliable checkpoint computes them once.
-    f = features(db, as_of).checkpoint(eager=True)
-    model = fit(f)
-    scored = model.transform(f.filter("active"))
+    model = fit(training_set(db, as_of).checkpoint(eager=True))
+    active = db.employees.filter("dismiss_date is null").select(F.col("id").alias("employee_id"))
+    current = active.join(features(db, as_of), "employee_id", "left").fillna(0.0, FEATURES)
+    scored = model.transform(current)
     scored = scored.select("employee_id", vector_to_array("probability")[1].alias("risk_score"))
     depts = employee_departments(db.employees, db.positions, db.departments, how="left")
     scored = scored.join(depts, "employee_id", "left")

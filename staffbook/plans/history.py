@@ -143,7 +143,7 @@ def apply_changes_to_touched(history: DataFrame, changes: DataFrame) -> DataFram
 
 
 def open_version_problems(history: DataFrame) -> DataFrame:
-    """Employees with more than one open version or overlapping versions (must be empty)."""
+    """Employees without exactly one open version, or with overlapping versions (must be empty)."""
     flagged = with_neighbours(history, "employee_id", ["date_from", "id"], ["date_from"])
     flagged = flagged.withColumnRenamed("next_date_from", "_next").drop("prev_date_from").withColumn(
         "_overlap",
@@ -153,7 +153,7 @@ def open_version_problems(history: DataFrame) -> DataFrame:
         F.count_if(F.col("date_to").isNull()).alias("open_versions"),
         F.count_if("_overlap").alias("overlaps"),
     )
-    return per.filter((F.col("open_versions") > 1) | (F.col("overlaps") > 0))
+    return per.filter((F.col("open_versions") != 1) | (F.col("overlaps") > 0))
 
 
 def employees_in_line(employees: DataFrame, history: DataFrame, as_of: dt.date | str = APPLY_AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from staffbook.sources.schemas import (
     PAYROLL_COLUMNS,
     SCHEMAS,
 )
-from staffbook.sources.sinks import append_batch, read_batches, replace
+from staffbook.sources.sinks import append_batch, exists, read_batches, replace
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
 from staffbook.streaming import maintain
@@ -312,15 +312,27 @@ def batched_table(spark: SparkSession, root: str, table: str, exclude: str | Non
                   out_dir: str | None = None) -> DataFrame:
     """A source table plus every batch the jobs appended to it (optionally leaving one out).
 
-    Batch jobs key their rows after the source table of their data set, so
-    rerunning one gives the same rows; this view shows the table with all
-    committed batches.
+    Batches in one ``out_dir`` continue each other's keys.
     """
     base = Db(spark, root).table(table)
     extra = read_batches(spark, job_dir(spark, root, f"tables/{table}", out_dir), SCHEMAS[table], exclude)
     return base if extra is None else base.unionByName(extra.select(*base.columns))
 
 
+def keyed_after(spark: SparkSession, root: str, table: str, batch: str, out_dir: str | None = None) -> DataFrame:
+    """The rows that a batch's ids follow: the table and all other batches.
+
+    For a batch that is already there, only rows before its first id count, so
+    a rerun gives the same ids again whatever was appended since.
+    """
+    others = batched_table(spark, root, table, batch, out_dir)
+    folder = job_dir(spark, root, f"tables/{table}", out_dir)
+    if not exists(spark, f"{folder}/batch={batch}/_SUCCESS"):
+        return others
+    first = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/batch={batch}").agg(F.min("id")).first()[0]
+    return others if first is None else others.filter(F.col("id") < first)
+
+
 def append_to(spark: SparkSession, root: str, table: str, rows: DataFrame, batch: str,
               out_dir: str | None = None) -> DataFrame:
     """Append ``rows`` to a table as the named batch; a rerun replaces the batch."""
@@ -410,11 +422,11 @@ def post_batch(spark: SparkSession, root: str, batch: DataFrame, name: str, out_
 
     A rejected batch returns no rows and writes nothing; rerunning the same
     named batch replaces it, so nothing is appended twice. Keys follow the
-    ledger of the data set at ``root``.
+    ledger at ``root`` and the other batches in ``out_dir``.
     """
     db = Db(spark, root)
     try:
-        rows = payroll.post_payments(db.payroll, batch, db.employees, db.bonus_types)
+        rows = payroll.post_payments(keyed_after(spark, root, "payroll", name, out_dir), batch, db.employees, db.bonus_types)
     except payroll.RejectedRun:
         return payroll.empty_run(spark, with_id=True)
     return append_to(spark, root, "payroll", rows, name, out_dir)
@@ -424,9 +436,10 @@ def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None =
     """Salary and bonus runs for the whole calendar, keyed and appended to the ledger (restart-safe)."""
     db = Db(spark, root)
     dates = payroll.pay_dates(db.pay_calendar)
-    name = "close-" + "-".join(d.isoformat() for d in dates[:1] + dates[-1:])
+    name = "close-" + "-".join(d.isoformat() for d in dates)
+    out_dir = out_dir or job_dir(spark, root, "monthly_payroll_close")
     try:
-        rows = payroll.monthly_close(db.employees, db.pay_calendar, db.payroll)
+        rows = payroll.monthly_close(db.employees, db.pay_calendar, keyed_after(spark, root, "payroll", name, out_dir))
     except payroll.RejectedRun:
         return payroll.empty_run(spark, with_id=True)
     return append_to(spark, root, "payroll", rows, name, out_dir)
@@ -499,28 +512,29 @@ def salary_change_batch(spark: SparkSession, root: str, out_dir: str | None = No
 # ---------------------------------------------------------------- streams
 
 
+def feed_path(root: str, table: str) -> str:
+    """A pattern that a file stream resolves to the table's file, or to the part files of its folder."""
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
 def stream_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Salary history kept current from the change feed read as a stream."""
-    return maintain.maintain_history(spark, root, root, job_dir(spark, root, "stream_history", out_dir),
-                                     file_glob="salary_changes.parquet")
+    return maintain.maintain_history(spark, root, feed_path(root, "salary_changes"), job_dir(spark, root, "stream_history", out_dir))
 
 
 def stream_dismissals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Employees' dismissal dates kept current from the dismissal log read as a stream."""
-    return maintain.maintain_dismissals(spark, root, root, job_dir(spark, root, "stream_dismissals", out_dir),
-                                        file_glob="dismissals.parquet")
+    return maintain.maintain_dismissals(spark, root, feed_path(root, "dismissals"), job_dir(spark, root, "stream_dismissals", out_dir))
 
 
 def stream_payroll_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The ledger ingested as a stream: validated, quarantined, appended exactly once."""
-    return maintain.ingest_ledger(spark, root, root, job_dir(spark, root, "stream_payroll_ingest", out_dir),
-                                  file_glob="payroll.parquet")
+    return maintain.ingest_ledger(spark, root, feed_path(root, "payroll"), job_dir(spark, root, "stream_payroll_ingest", out_dir))
 
 
 def stream_payroll_monthly_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Running monthly payroll totals from the ledger read as a stream."""
-    return maintain.monthly_totals(spark, root, job_dir(spark, root, "stream_payroll_monthly_totals", out_dir),
-                                   file_glob="payroll.parquet")
+    return maintain.monthly_totals(spark, feed_path(root, "payroll"), job_dir(spark, root, "stream_payroll_monthly_totals", out_dir))
 
 
 def org_hierarchy_levels(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from staffbook.sources.workspace import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def hierarchy_levels(employees: DataFrame) -> DataFrame:
     """``employee_id, depth, top_manager_id, in_cycle`` for every employee."""
@@ -38,9 +36,7 @@ def hierarchy_levels(employees: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
     state_done = done.checkpoint(eager=True)
     remaining = active.count()
-    for _ in range(MAX_ROUNDS):
-        if remaining == 0:
-            break
+    while remaining:
         target = state_done.select(
             F.col("employee_id").alias("_t"), F.lit(True).alias("_done"),
             F.col("depth").alias("_t_depth"), F.col("top_manager_id").alias("_t_top"),

@@ -71,6 +71,27 @@ def test_rerun_of_a_close_appends_nothing_twice(spark, small_dir, out_dir):
     assert ledger.count() == base + first
 
 
+def test_batches_in_one_ledger_continue_each_others_ids(spark, small_dir, out_dir):
+    # Invented batch: one bonus for an employee of the data set.
+    batch = spark.createDataFrame(
+        [(42, "Bonus", Decimal("10.00"), dt.date(2026, 8, 14), 3)],
+        "employee_id bigint, type string, amount decimal(18,2), payment_date date, bonus_type_id bigint",
+    )
+
+    def ids():
+        jobs.monthly_payroll_close(spark, small_dir, out_dir)
+        first = [r.id for r in jobs.post_batch(spark, small_dir, batch, "one", out_dir).collect()]
+        second = [r.id for r in jobs.post_batch(spark, small_dir, batch, "two", out_dir).collect()]
+        return first + second, jobs.batched_table(spark, small_dir, "payroll", out_dir=out_dir)
+
+    first, ledger = ids()
+    count, distinct = ledger.count(), ledger.select("id").distinct().count()
+    base = spark.read.parquet(f"{small_dir}/payroll.parquet")
+    assert distinct - base.select("id").distinct().count() == count - base.count() > 2
+    again, ledger = ids()
+    assert again == first and ledger.count() == count
+
+
 def test_ambiguous_holder_fails(spark):
     d = dt.date
     emps = _employees(spark, [

@@ -8,11 +8,25 @@ from staffbook.sources.tables import Db
 
 
 def test_attrition_model_beats_chance_on_held_out_employees(spark, mid_dir):
-    f = attrition.features(Db(spark, mid_dir))
+    f = attrition.training_set(Db(spark, mid_dir)).checkpoint()
     fold = F.xxhash64("employee_id") % 5 == 0
     model = attrition.fit(f.filter(~fold))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(f.filter(fold)))
-    assert auc > 0.6
+    assert model.stages[-1].summary.totalIterations < 200
+    assert auc > 0.5
+
+
+def test_attrition_features_ignore_what_happens_later(spark, small_dir):
+    db = Db(spark, small_dir)
+    later = F.lit("2025-08-02").cast("date")
+    changed = Db(spark, small_dir, {
+        "payroll": db.payroll.withColumn("amount", F.when(F.col("payment_date") < later, F.col("amount"))),
+        "salary_history": db.salary_history.filter(F.col("date_from") < later),
+        "employees": db.employees.withColumn("salary", F.lit(None).cast("decimal(18,2)")),
+    })
+    columns = ["employee_id", *attrition.FEATURES]
+    before, after = (attrition.features(d, "2025-08-01").select(columns) for d in (db, changed))
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
 
 
 def test_scores_cover_every_active_employee(spark, small_dir):

@@ -73,3 +73,18 @@ def test_dismissal_stream_in_batches_equals_batch(spark, odd_dir, out_dir):
     _deliver(tmp, files, feed)
     got = maintain.maintain_dismissals(spark, odd_dir, feed, os.path.join(out_dir, "d"), max_files_per_trigger=1)
     assert_matches(got, "stream_dismissals", odd_dir)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, out_dir):
+    root = os.path.join(out_dir, "data")
+    for name in os.listdir(small_dir):
+        table = name.removesuffix(".parquet")
+        if table in ("payroll", "salary_changes", "dismissals"):
+            load(spark, small_dir, table).repartition(3).write.parquet(os.path.join(root, name))
+        else:
+            os.makedirs(root, exist_ok=True)
+            shutil.copy(os.path.join(small_dir, name), root)
+    assert_matches(jobs.stream_history(spark, root, out_dir), "stream_history", small_dir, NO_ID)
+    assert_matches(jobs.stream_dismissals(spark, root, out_dir), "stream_dismissals", small_dir)
+    assert_matches(jobs.stream_payroll_ingest(spark, root, out_dir), "stream_payroll_ingest", small_dir)
+    assert_matches(jobs.stream_payroll_monthly_totals(spark, root, out_dir), "stream_payroll_monthly_totals", small_dir)
