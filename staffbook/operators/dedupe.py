@@ -17,8 +17,12 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def distinct_payments(payroll: DataFrame) -> DataFrame:
-    """The ledger with redelivered copies collapsed: one row per payment id."""
-    return distinct_by(payroll, "id")
+    """The ledger with redelivered copies collapsed: one row per payment id.
+
+    ``payroll`` must hold the ``id``. Copies agree in every column, so whole
+    rows are compared, which stays a hash aggregate with text columns too.
+    """
+    return payroll.distinct()
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

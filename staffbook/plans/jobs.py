@@ -372,7 +372,8 @@ def hr_dismiss_cohort(spark: SparkSession, root: str, out_dir: str | None = None
     """Log the dismissal of a hiring cohort and append it to the dismissal log (restart-safe)."""
     db = Db(spark, root)
     batch = f"cohort-{COHORT['position_id']}-{COHORT['dismiss_date']}"
-    rows = hr.dismiss_cohort(db.employees, db.dismissals, **COHORT)
+    out_dir = out_dir or job_dir(spark, root, "hr_dismiss_cohort")
+    rows = hr.dismiss_cohort(db.employees, keyed_after(spark, root, "dismissals", batch, out_dir), **COHORT)
     return append_to(spark, root, "dismissals", rows, batch, out_dir)
 
 
