@@ -13,7 +13,7 @@ def test_attrition_model_beats_chance_on_held_out_employees(spark, mid_dir):
     model = attrition.fit(f.filter(~fold))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(f.filter(fold)))
     assert model.stages[-1].summary.totalIterations < 200
-    assert auc > 0.5
+    assert auc > 0.6
 
 
 def test_attrition_features_ignore_what_happens_later(spark, small_dir):
