@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffbook.llm.batches import slices, texts, unique_texts
+from staffbook.llm.batches import ranges, slices, texts, unique_texts
 from staffbook.llm.suffixes import suffix_array
 from staffbook.llm.workers import map_arrow
 
@@ -71,12 +72,17 @@ def anchors(raw: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return whole[at].view(np.int64), owner[at], at, data
 
 
+def _strings(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as binary strings of equal length."""
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))])
+
+
 def _classes(anchor: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows agree in their anchor and the first ``d`` bytes, for every ``d``: classes by ``d`` and string, and each row's string."""
     n, width = sides.shape
     keys = np.concatenate([anchor.astype(">i8").view(np.uint8).reshape(n, 8), sides], 1)
-    coded = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 8), n, [None, pa.py_buffer(np.ascontiguousarray(keys))])
-    coded = coded.dictionary_encode()
+    coded = _strings(keys).dictionary_encode()
     distinct = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8).reshape(-1, width + 8)
     # Seven bytes make a symbol; a string begins with its anchor, above all other symbols.
     words = -(-width // 7)
@@ -96,9 +102,9 @@ def _classes(anchor: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndar
     return classes, coded.indices.to_numpy(zero_copy_only=False)
 
 
-def repeated_runs(anchor: np.ndarray, ids: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray,
+def repeated_runs(anchor: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray,
                   n_before: np.ndarray, n_after: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte ranges covered by strings that a smaller id has around the same anchor: rows, starts and ends.
+    """Byte ranges covered by strings that a smaller id has around the same anchor: rows, starts and ends from the anchor.
 
     ``before`` holds the bytes before each anchor, nearest first, and ``after``
     those behind its ``length // 2`` bytes; ``n_before`` and ``n_after`` say how
@@ -117,7 +123,22 @@ def repeated_runs(anchor: np.ndarray, ids: np.ndarray, at: np.ndarray, before: n
             repeated[rows, d + 1] = first[same] < ids[rows]
     row, edge = np.nonzero(np.diff(repeated, axis=1))
     row, low, high = row[::2], edge[::2], edge[1::2] - 1
-    return row, at[row] - high, at[row] - low + length
+    return row, -high, length - low
+
+
+def _merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in the order of their starts, with those that overlap or touch made one."""
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(start), bool)
+    new[1:] = start[1:] > reach[:-1]
+    return start[new], reach[np.append(new[1:], True)[:len(start)]]
+
+
+def _listed(values: np.ndarray, owner: np.ndarray, kind: pa.DataType) -> tuple[np.ndarray, pa.Array]:
+    """Values gathered in a list for each owner; equal owners must stand together."""
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    return owner[first], pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(values, kind))
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -134,27 +155,43 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
     known = unique_texts(documents, key, text)
 
     def mark(batches):
-        schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64())])
+        schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("shared", pa.list_(pa.int64()))])
         for batch in slices(batches, "text", SCAN_BYTES):
             hashes, owner, _, _ = anchors([t.encode("utf-8") for t in texts(batch, "text")], length)
-            # In text that repeats itself, one anchor follows another.
+            # Once for each text and anchor, by anchor.
+            order = np.lexsort((owner, hashes))
+            hashes, owner = hashes[order], owner[order]
             new = np.ones(len(hashes), bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[new]), batch.column("id").take(pa.array(owner[new]))], schema=schema)
+            hashes, owner = hashes[new], owner[new]
+            first = np.ones(len(hashes), bool)
+            first[1:] = hashes[1:] != hashes[:-1]
+            ids = batch.column("id")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[first]), ids.take(pa.array(owner[first])), pa.nulls(int(first.sum()), schema.field("shared").type)],
+                schema=schema)
+            # Anchors that two texts of this batch have need no further search.
+            known = ~first
+            known[:-1] |= ~first[1:]
+            hashes, owner = hashes[known], owner[known]
+            order = np.argsort(owner, kind="stable")
+            owners, lists = _listed(hashes[order], owner[order], pa.int64())
+            ids = ids.take(pa.array(owners))
+            yield pa.RecordBatch.from_arrays([ids, ids, lists], schema=schema)
 
     # Whole copies need no search: every string of theirs stands in the first of them.
     first = known.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("id")).select("id")
     originals = known.join(first, "id")
     same = Window.partitionBy("anchor")
     wanted = (
-        map_arrow(originals, mark, "anchor bigint, id bigint")
-        .withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).filter("low < high")
-        .groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+        map_arrow(originals, mark, "anchor bigint, id bigint, shared array<bigint>")
+        .withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same))
+        .filter("low < high or shared is not null")
+        .groupBy("id").agg(F.flatten(F.collect_list(F.coalesce("shared", F.array("anchor")))).alias("anchors"))
     )
 
     def surround(batches):
-        schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("at", pa.int32()), ("around", pa.binary()),
-                            ("n_before", pa.int16()), ("n_after", pa.int16())])
+        schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("at", pa.list_(pa.int32())), ("around", pa.binary())])
         for batch in slices(batches, "text", SCAN_BYTES):
             raw = [t.encode("utf-8") for t in texts(batch, "text")]
             hashes, owner, at, data = anchors(raw, length)
@@ -167,33 +204,63 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
                 continue
             hashes, owner, at = hashes[rows], owner[rows], at[rows]
             ends = np.cumsum([len(t) for t in raw])
-            starts = ends - [len(t) for t in raw]
+            starts = ends - np.array([len(t) for t in raw])
             n_before = np.minimum(at - starts[owner], width)
             n_after = np.minimum(ends[owner] - at - size, width)
             step = np.arange(width)
             before = np.where(step < n_before[:, None], data[np.maximum(at[:, None] - 1 - step, 0)], 0)
             after = np.where(step < n_after[:, None], data[np.minimum(at[:, None] + size + step, len(data) - 1)], 0)
-            around = np.concatenate([before, after], 1).astype(np.uint8).tobytes()
-            yield pa.RecordBatch.from_arrays([
-                pa.array(hashes), batch.column("id").take(pa.array(owner)), pa.array(at - starts[owner], pa.int32()),
-                pa.array([around[i:i + 2 * width] for i in range(0, len(around), 2 * width)], pa.binary()),
-                pa.array(n_before, pa.int16()), pa.array(n_after, pa.int16()),
-            ], schema=schema)
+            around = np.concatenate(
+                [hashes.view(np.uint8).reshape(-1, 8), before, after, n_before[:, None], n_after[:, None]], 1).astype(np.uint8)
+            coded = _strings(around).dictionary_encode()
+            code = coded.indices.to_numpy(zero_copy_only=False)
+            ids = batch.column("id").to_numpy()
+            first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+            np.minimum.at(first, code, ids[owner])
+            # The first text with these surroundings is compared with others elsewhere.
+            is_first = first[code] == ids[owner]
+            rows = np.flatnonzero(is_first)[np.argsort(code[is_first], kind="stable")]
+            codes, places = _listed((at - starts[owner])[rows], code[rows], pa.int32())
+            heads = rows[np.flatnonzero(np.diff(code[rows], prepend=-1))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[heads]), pa.array(first[codes]), places, _strings(around[heads, 8:]).cast(pa.binary())],
+                schema=schema)
+            # In the others, every string around the anchor is a repeat. Texts stand one byte apart here.
+            low, high = np.maximum(width - n_after, 0), n_before
+            rest = np.flatnonzero(~is_first & (low <= high))
+            begin, end = _merged((at - high + owner)[rest], (at - low + length + owner)[rest])
+            of = np.searchsorted(starts + np.arange(len(raw)), begin, side="right") - 1
+            edges = (np.stack([begin, end], 1) - (starts + np.arange(len(raw)))[of][:, None]).reshape(-1)
+            owners, lists = _listed(edges, np.repeat(of, 2), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[owners]), pa.array(ids[owners]), lists, pa.nulls(len(owners), pa.binary())], schema=schema)
 
     contexts = map_arrow(
-        originals.join(wanted, "id"), surround,
-        "anchor bigint, id bigint, at int, around binary, n_before smallint, n_after smallint")
+        originals.join(wanted, "id"), surround, "anchor bigint, id bigint, at array<int>, around binary")
 
     def compare(batches):
         schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
         held: list[pa.RecordBatch] = []
 
         def settle(table: pa.Table) -> pa.RecordBatch:
-            anchor, ids, at, n_before, n_after = (
-                table[c].to_numpy().astype(np.int64) for c in ("anchor", "id", "at", "n_before", "n_after"))
-            around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, 2 * width)
-            row, start, end = repeated_runs(anchor, ids, at, around[:, :width], around[:, width:], n_before, n_after, length)
-            return pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start, pa.int32()), pa.array(end, pa.int32())], schema=schema)
+            # Rows without surroundings hold ranges that are settled already.
+            known = pc.is_null(table["around"])
+            done, table = table.filter(known), table.filter(pc.invert(known))
+            edges = pc.list_flatten(done["at"]).to_numpy().reshape(-1, 2)
+            of = done["id"].to_numpy()[pc.list_parent_indices(done["at"]).to_numpy()[::2]]
+            if table.num_rows:
+                anchor, ids = table["anchor"].to_numpy(), table["id"].to_numpy()
+                around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, 2 * width + 2)
+                n_before, n_after = around[:, -2:].T.astype(np.int64)
+                row, start, end = repeated_runs(
+                    anchor, ids, around[:, :width], around[:, width:2 * width], n_before, n_after, length)
+                # Each range once for every place where the text has these surroundings.
+                number = pc.list_value_length(table["at"]).to_numpy()
+                at = pc.list_flatten(table["at"]).to_numpy()[ranges((np.cumsum(number) - number)[row], number[row])]
+                found = np.stack([at + np.repeat(start, number[row]), at + np.repeat(end, number[row])], 1)
+                edges, of = np.concatenate([edges, found]), np.concatenate([of, np.repeat(ids[row], number[row])])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(of), pa.array(edges[:, 0], pa.int32()), pa.array(edges[:, 1], pa.int32())], schema=schema)
 
         for batch in batches:
             held.append(batch)

@@ -29,17 +29,31 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffixes.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_strings_are_cut_to_the_byte(spark, odd_documents):
-    found, seen = rows(repeats.remove_repeats(odd_documents, 50)), set()
-    for r in sorted(odd_documents.collect()):
+def check_repeats(documents):
+    found, seen = rows(repeats.remove_repeats(documents, 50)), set()
+    for r in sorted(documents.collect()):
         raw = (r.text or "").encode()
         strings = [raw[i:i + 50] for i in range(len(raw) - 49)]
         gone = {k for i, s in enumerate(strings) if s in seen for k in range(i, i + 50)}
         seen.update(strings)
         assert bytes(found[r.doc_id].kept) == bytes(b for i, b in enumerate(raw) if i not in gone)
+        assert sum(x.end - x.start for x in found[r.doc_id].removed) == len(gone)
+
+
+def test_repeated_strings_are_cut_to_the_byte(odd_documents):
+    check_repeats(odd_documents)
     assert repeats.remove_repeats(odd_documents.limit(0)).count() == 0
 
 
+def test_passages_shared_by_many_documents_are_cut(spark):
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("ab é", k=draw.randint(20, 160))) for _ in range(12)] + ["same line again " * 9] * 4
+    texts = [
+        "".join(draw.choice(passages)[draw.choice((0, 0, 3)):] + draw.choice(("", "x", str(draw.random()))) for _ in range(draw.randint(0, 5)))
+        for _ in range(400)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5))
+
+
 def test_fingerprints_within_the_radius_share_a_component(spark):
     draw = random.Random(2)
     values = [draw.getrandbits(64) for _ in range(150)]
