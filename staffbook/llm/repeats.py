@@ -84,19 +84,25 @@ def _classes(anchor: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndar
     keys = np.concatenate([anchor.astype(">i8").view(np.uint8).reshape(n, 8), sides], 1)
     coded = _strings(keys).dictionary_encode()
     distinct = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8).reshape(-1, width + 8)
+    _, named, times = np.unique(distinct[:, :8].copy().view(">i8")[:, 0], return_inverse=True, return_counts=True)
+    # A string that its anchor always has is a class of its own; only the others need sorting.
+    many = np.flatnonzero(times[named] > 1)
+    classes = np.zeros((width + 1, len(distinct)), np.int64)
+    classes[:, times[named] == 1] = np.arange(len(many), len(distinct))
+    if not len(many):
+        return classes, coded.indices.to_numpy(zero_copy_only=False)
     # Seven bytes make a symbol; a string begins with its anchor, above all other symbols.
     words = -(-width // 7)
-    packed = np.zeros((len(distinct), words * 7), np.uint8)
-    packed[:, :width] = distinct[:, 8:]
+    packed = np.zeros((len(many), words * 7), np.uint8)
+    packed[:, :width] = distinct[many, 8:]
     packed = np.pad(packed.reshape(-1, words, 7), ((0, 0), (0, 0), (1, 0)))
-    symbols = np.empty((len(distinct), words + 1), np.int64)
-    symbols[:, 0] = (1 << 56) + np.unique(distinct[:, :8].copy().view(">i8")[:, 0], return_inverse=True)[1]
+    symbols = np.empty((len(many), words + 1), np.int64)
+    symbols[:, 0] = (1 << 56) + named[many]
     symbols[:, 1:] = packed.reshape(-1, 8).copy().view(">i8").reshape(-1, words)
     order = np.array(suffix_array(symbols.reshape(-1).tolist()))
-    order = order[order % (words + 1) == 0] // (words + 1)
+    order = many[order[order % (words + 1) == 0] // (words + 1)]
     there = distinct[order]
     differ = np.concatenate([there[1:] != there[:-1], np.ones((len(order) - 1, 1), bool)], 1).argmax(axis=1) - 8
-    classes = np.zeros((width + 1, len(order)), np.int64)
     for d in range(width + 1):
         classes[d, order[1:]] = np.cumsum(differ < d)
     return classes, coded.indices.to_numpy(zero_copy_only=False)
@@ -159,7 +165,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
         for batch in slices(batches, "text", SCAN_BYTES):
             hashes, owner, _, _ = anchors([t.encode("utf-8") for t in texts(batch, "text")], length)
             # Once for each text and anchor, by anchor.
-            order = np.lexsort((owner, hashes))
+            order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
             new = np.ones(len(hashes), bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
