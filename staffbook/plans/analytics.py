@@ -20,7 +20,7 @@ from staffbook.functions.dates import as_date, month_start, quarter_start, year_
 from staffbook.functions.money import growth2, percent_of, ratio2
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
-from staffbook.operators.lookup import bounded_broadcast, broadcast_if_few, employee_departments
+from staffbook.operators.lookup import bounded_broadcast, broadcast_if_few, employee_departments, with_department
 from staffbook.operators.ranking import global_rank, running_total
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
@@ -132,17 +132,15 @@ def headcount_by_month(db: Db, first: dt.date | str = MONTH_ENDS_FROM, last: dt.
     """
     first, last = as_date(first), as_date(last)
     n = _month_index(F.lit(last), first)
-    e = db.employees.filter(F.col("hire_date").isNotNull()).select(
-        F.col("id").alias("employee_id"), "hire_date", "dismiss_date"
-    )
+    e = with_department(
+        db.employees.filter(F.col("hire_date").isNotNull()).select("position_id", "hire_date", "dismiss_date"),
+        db.positions, db.departments)
     start = F.greatest(_month_index(F.col("hire_date"), first), F.lit(0))
     dismiss_idx = _month_index(F.col("dismiss_date"), first) - 1 + F.when(
         F.col("dismiss_date") == F.last_day("dismiss_date"), 1
     ).otherwise(0)
     end = F.least(F.coalesce(dismiss_idx, n), n)
-    spans = e.select("employee_id", start.alias("s"), end.alias("e")).filter(F.col("s") <= F.col("e"))
-    depts = employee_departments(db.employees, db.positions, db.departments, how="left")
-    spans = spans.join(depts, "employee_id")
+    spans = e.select("department_name", start.alias("s"), end.alias("e")).filter(F.col("s") <= F.col("e"))
     events = spans.select("department_name", F.col("s").alias("k"), F.lit(1).alias("delta")).unionByName(
         spans.filter(F.col("e") < n).select("department_name", (F.col("e") + 1).alias("k"), F.lit(-1).alias("delta"))
     )
@@ -164,11 +162,10 @@ def headcount_by_month(db: Db, first: dt.date | str = MONTH_ENDS_FROM, last: dt.
 
 def tenure_distribution(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Active headcount by department (NULL when unknown) and seniority in years."""
-    depts = employee_departments(db.employees, db.positions, db.departments, how="left")
     active = db.employees.filter(F.col("dismiss_date").isNull()).select(
-        F.col("id").alias("employee_id"), year_diff(F.lit(as_date(as_of)), "hire_date").alias("seniority_years")
+        "position_id", year_diff(F.lit(as_date(as_of)), "hire_date").alias("seniority_years")
     )
-    return active.join(depts, "employee_id").groupBy("department_name", "seniority_years").agg(
+    return with_department(active, db.positions, db.departments).groupBy("department_name", "seniority_years").agg(
         F.count(F.lit(1)).alias("headcount")
     )
 
@@ -189,6 +186,12 @@ def _active_paid(db: Db) -> DataFrame:
     return db.employees.filter(F.col("dismiss_date").isNull() & F.col("salary").isNotNull())
 
 
+def _active_paid_by_department(db: Db) -> DataFrame:
+    """Active employees with a salary and a known department."""
+    e = _active_paid(db).select(F.col("id").alias("employee_id"), "position_id", "salary", "bonus_percent")
+    return with_department(e, db.positions, db.departments, how="inner")
+
+
 def dept_pay_rank(db: Db) -> DataFrame:
     """Dense rank of salary (highest first) among active employees of each department.
 
@@ -196,8 +199,7 @@ def dept_pay_rank(db: Db) -> DataFrame:
     spreads a large department over many tasks; a level's dense rank is its
     number minus the number of its department's first level, plus one.
     """
-    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
-    e = _active_paid(db).select(F.col("id").alias("employee_id"), "salary").join(depts, "employee_id")
+    e = _active_paid_by_department(db)
     levels = e.select("department_name", "salary").distinct()
     numbered = global_rank(levels, [F.asc("department_name"), F.desc("salary")], "_n")
     first = broadcast_if_few(numbered.groupBy("department_name").agg(F.min("_n").alias("_first")))
@@ -240,8 +242,7 @@ def approx_pay_percentiles(db: Db, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` returns stored salaries whose rank is within
     ``n / accuracy`` of the exact rank; small departments come out exact.
     """
-    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
-    e = _active_paid(db).select(F.col("id").alias("employee_id"), "salary").join(depts, "employee_id")
+    e = _active_paid_by_department(db)
     q = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
     agg = e.groupBy("department_name").agg(F.count(F.lit(1)).alias("employees"), q.alias("_q"))
     return agg.select(
@@ -260,12 +261,8 @@ def department_monthly_budget(db: Db) -> DataFrame:
     100 rounded to cents per employee, as the monthly bonus run pays it.
     Employees without a salary or a known department are left out.
     """
-    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
-    e = _active_paid(db).select(
-        F.col("id").alias("employee_id"),
-        "salary",
-        percent_of("salary", F.coalesce(F.col("bonus_percent"), F.lit(0))).alias("bonus"),
-    ).join(depts, "employee_id")
+    e = _active_paid_by_department(db).withColumn(
+        "bonus", percent_of("salary", F.coalesce(F.col("bonus_percent"), F.lit(0))))
     out = e.groupBy("department_name").agg(
         F.count(F.lit(1)).alias("active_staff"),
         F.sum("salary").cast("decimal(38,2)").alias("salary_budget"),

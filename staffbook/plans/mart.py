@@ -37,14 +37,19 @@ AS_OF = dt.date(2026, 8, 1)
 MART_VIEW = "employee_mart"
 
 
-def employee_mart(db: Db, as_of: dt.date | str = AS_OF, with_manager: bool = True) -> DataFrame:
-    """The mart as of ``as_of``: names, position, department, manager, pay, age, seniority, status."""
+def employee_mart(db: Db, as_of: dt.date | str = AS_OF, with_manager: bool = True,
+                  staff: DataFrame | None = None) -> DataFrame:
+    """The mart as of ``as_of``: names, position, department, manager, pay, age, seniority, status.
+
+    ``staff`` restricts it to some rows of the employees.
+    """
     as_of = as_date(as_of)
-    e = with_department(db.employees, db.positions, db.departments, how="left")
+    staff = db.employees if staff is None else staff
+    e = with_department(staff, db.positions, db.departments, how="left")
     if with_manager:
         # One name per referenced manager; broadcast when its estimate is small,
         # else a shuffle join whose hot manager keys adaptive execution splits.
-        referenced = db.employees.select(F.col("manager_id").alias("_m_id")).filter(F.col("_m_id").isNotNull()).distinct()
+        referenced = staff.select(F.col("manager_id").alias("_m_id")).filter(F.col("_m_id").isNotNull()).distinct()
         names = db.employees.select(
             F.col("id").alias("_m_id"),
             short_name("last_name", "first_name").alias("_m_short"),
@@ -78,7 +83,8 @@ def register_mart(db: Db, as_of: dt.date | str = AS_OF, name: str = MART_VIEW) -
 
 def mart_preview(db: Db, as_of: dt.date | str = AS_OF, n: int = 5) -> DataFrame:
     """The ``n`` mart rows with the smallest employee ids."""
-    return employee_mart(db, as_of).orderBy("employee_id").limit(n)
+    first = db.employees.orderBy("id", "manager_id").limit(n)
+    return employee_mart(db, as_of, staff=first).orderBy("employee_id").limit(n)
 
 
 def run_employee_mart(spark: SparkSession, root: str) -> DataFrame:

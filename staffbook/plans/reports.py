@@ -28,7 +28,7 @@ from staffbook.functions.dates import (
 )
 from staffbook.functions.money import avg_whole, growth2, ratio2, whole
 from staffbook.operators.dedupe import distinct_payments
-from staffbook.operators.lookup import bounded_broadcast, employee_departments
+from staffbook.operators.lookup import BROADCAST_MAX_BYTES, employee_departments, estimated_bytes, with_department
 from staffbook.operators.ranking import with_tile
 from staffbook.plans.mart import AS_OF, employee_mart
 from staffbook.sources.tables import Db
@@ -71,30 +71,17 @@ def overview(db: Db) -> DataFrame:
     )
 
 
-def top_distinct(df: DataFrame, key: str, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` after collapsing copies that share ``key``.
+def latest_payments(db: Db, n: int = 5) -> DataFrame:
+    """The ``n`` most recent distinct payments, ties by id, with all columns as stored.
 
-    Copies sort next to each other, so the top ``k`` raw rows hold a prefix of the
-    distinct order. A top-k (no full shuffle) is tried with growing ``k`` until the
-    prefix holds ``n`` keys or covers the table; rows are never dropped.
+    The ``n`` newest pay days hold at least ``n`` payments, so copies are
+    collapsed on those days only.
     """
-    k = max(4 * n, 16)
-    total = None
-    while True:
-        head = df.orderBy(*order).limit(k)
-        found = head.select(key).distinct().count()
-        if found >= n:
-            break
-        total = df.count() if total is None else total
-        if k >= total:
-            break
-        k *= 4
-    return head.dropDuplicates([key]).orderBy(*order).limit(n)
-
-
-def latest_payments(db: Db, n: int = 5) -> DataFrame:
-    """The ``n`` most recent distinct payments, ties by id, with all columns as stored."""
-    return top_distinct(db.payroll, "id", [F.desc("payment_date"), F.desc("id")], n)
+    days = db.payroll.select("payment_date").distinct().orderBy(F.desc("payment_date")).limit(n).collect()
+    recent = db.payroll
+    if len(days) == n and days[-1].payment_date is not None:
+        recent = recent.filter(F.col("payment_date") >= F.lit(days[-1].payment_date))
+    return distinct_payments(recent).orderBy(F.desc("payment_date"), F.desc("id")).limit(n)
 
 
 def latest_dismissals(db: Db, n: int = 5) -> DataFrame:
@@ -252,10 +239,8 @@ def accrual_vs_cash_gap(db: Db, quarter: dt.date | str = CASH_QUARTER, periods=A
 
 def department_churn(db: Db) -> DataFrame:
     """Lifetime churn by department of the current position: ever employed, dismissed, ratio."""
-    e = db.employees.select(F.col("id").alias("employee_id"), "dismiss_date")
-    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
-    joined = depts.join(e, "employee_id")
-    agg = joined.groupBy("department_name").agg(
+    e = with_department(db.employees.select("position_id", "dismiss_date"), db.positions, db.departments, how="inner")
+    agg = e.groupBy("department_name").agg(
         F.count(F.lit(1)).alias("total_ever"),
         F.count("dismiss_date").alias("total_dismissed"),
     )
@@ -298,8 +283,11 @@ def employee_pay(
     for i, name in enumerate(segments[1:], start=2):
         label = label.when(F.col("_tile") == i, F.lit(name))
     sums = tiled.groupBy("department_name").agg(F.sum("total").alias("_dept_sum"))
-    joined = tiled.join(bounded_broadcast(sums.withColumnRenamed("department_name", "_d")),
-                        tiled.department_name.eqNullSafe(F.col("_d")), "left")
+    sums = sums.withColumnRenamed("department_name", "_d")
+    # One sum for each department name: they are as small as the table of departments.
+    if estimated_bytes(db.departments) <= BROADCAST_MAX_BYTES:
+        sums = F.broadcast(sums)
+    joined = tiled.join(sums, tiled.department_name.eqNullSafe(F.col("_d")), "left")
     return joined.select(
         "employee_id",
         "full_name",

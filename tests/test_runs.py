@@ -46,3 +46,18 @@ def test_bundle_writes_every_report(spark, small_dir, out_dir):
 def test_database_build_runs_every_stage(spark, odd_dir, out_dir):
     stages = {r.stage for r in jobs.workforce_db_build(spark, odd_dir, out_dir).collect()}
     assert {"hire", "rules", "dismissals", "history", "promotion", "first_run", "indexation"} <= stages
+
+
+def test_database_build_pays_again_after_the_raise(spark, small_dir, out_dir):
+    written = {(r.stage, r.table): r.rows for r in jobs.workforce_db_build(spark, small_dir, out_dir).collect()}
+    assert written["second_run", "payroll"] > written["first_run", "payroll"]
+
+    def table(stage, name):
+        return spark.read.parquet(f"{out_dir}/workforce_db_build/{stage}/{name}")
+
+    assert table("hire", "rejected_seats").filter("salary > 0 or reason is null").count() == 0
+    paid = table("second_run", "payroll").join(table("first_run", "payroll"), "id", "left_anti").filter("type = 'Salary'")
+    now = table("indexation", "employees").select(F.col("id").alias("employee_id"), "salary")
+    assert paid.count() and paid.join(now, "employee_id").filter("amount <> salary").count() == 0
+    before = table("promotion", "employees").select(F.col("id").alias("employee_id"), F.col("salary").alias("old"))
+    assert paid.join(before, "employee_id").filter("amount > old").count()
