@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffbook.functions.dates import as_date
+from staffbook.functions.dates import as_date, parse_date
 from staffbook.functions.money import percent_of
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_changes, distinct_payments
@@ -196,3 +196,29 @@ def late_salary_changes(db: Db, threshold_days: int = 30) -> DataFrame:
     return c.filter(delay > threshold_days).select(
         "seq", "employee_id", "effective_date", "recorded_at", delay.cast("int").alias("delay_days")
     )
+
+
+def dated_runs(runs: DataFrame) -> DataFrame:
+    """The payroll runs' log with ``day``: NULL unless the date is written ``yyyyMMdd`` or ``yyyy-MM-dd`` and exists."""
+    written = F.col("payment_date").rlike(r"\A([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\z")
+    return runs.withColumn("day", F.when(written, parse_date("payment_date")))
+
+
+def close_reconciliation(payroll: DataFrame, runs: DataFrame) -> DataFrame:
+    """What the payroll runs reported against the ledger, per pay date and payment kind.
+
+    ``runs`` carries ``day`` (see ``dated_runs``). The ledger is read only for dates
+    that have runs, and summed per date and kind before it meets them.
+    """
+    reported = runs.filter("day is not null").groupBy("day", payment_kind("type").alias("kind")).agg(
+        F.sum("payments").alias("run_payments"), F.sum("total").cast("decimal(38,2)").alias("run_total"))
+    days = broadcast_if_few(reported.select(F.col("day").alias("payment_date")).distinct())
+    posted = distinct_payments(
+        payroll.select("id", "type", "amount", "payment_date").join(days, "payment_date", "left_semi")
+    ).groupBy(F.col("payment_date").alias("day"), payment_kind("type").alias("kind")).agg(
+        F.count(F.lit(1)).alias("ledger_payments"), F.sum("amount").cast("decimal(38,2)").alias("ledger_total"))
+    both = reported.join(posted, ["day", "kind"], "left").fillna(0, ["ledger_payments"]).withColumn(
+        "ledger_total", F.coalesce("ledger_total", F.lit(0).cast("decimal(38,2)")))
+    agree = (F.col("run_payments") == F.col("ledger_payments")) & (F.col("run_total") == F.col("ledger_total"))
+    return both.select(F.col("day").alias("payment_date"), "kind", "run_payments", "run_total",
+                       "ledger_payments", "ledger_total", F.coalesce(agree, F.lit(False)).alias("reconciled"))

@@ -220,3 +220,23 @@ def raise_summary(history: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_raise"), F.lit(False))).alias("raises"),
     )
     return per.withColumn("growth", growth2("current_salary", "first_salary"))
+
+
+def change_audit(history: DataFrame, changes: DataFrame, approvals: DataFrame) -> DataFrame:
+    """The change behind every version that came from one: what it opened and closed, how late, who approved it.
+
+    ``history`` is the history after the changes were applied; changes that
+    another one of the same day overruled have no version and don't appear.
+    """
+    carried = ["date_from", "seq", "salary"]
+    opened = with_neighbours(history, "employee_id", ["date_from"], carried)
+    change = distinct_changes(changes).select(
+        "seq", "employee_id", F.col("effective_date").alias("date_from"), F.to_date("recorded_at").alias("recorded"))
+    found = opened.join(change, ["seq", "employee_id", "date_from"])
+    return found.join(approvals, "seq", "left").select(
+        "seq", "employee_id",
+        F.col("date_from").alias("opened_from"), F.col("date_to").alias("opened_to"), F.col("salary").alias("opened_salary"),
+        F.col("prev_date_from").alias("closed_from"), F.col("prev_seq").alias("closed_seq"),
+        F.col("prev_salary").alias("closed_salary"),
+        F.date_diff("recorded", "date_from").alias("delay_days"), "approver_id", "reason",
+    )

@@ -12,7 +12,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.plans import analytics, attrition, build, checks, history, hr, ingest, mart, org, payroll, reports
+from staffbook.plans import (
+    analytics,
+    attrition,
+    build,
+    checks,
+    history,
+    hr,
+    ingest,
+    mart,
+    movement,
+    org,
+    payroll,
+    reports,
+    roll_forward,
+)
 from staffbook.sources.schemas import (
     CHANGE_COLUMNS,
     DISMISSAL_COLUMNS,
@@ -575,3 +589,81 @@ def department_monthly_budget(spark: SparkSession, root: str) -> DataFrame:
 def pay_jump_audit(spark: SparkSession, root: str) -> DataFrame:
     """Employee-months whose pay moved by half or more on the previous paid month."""
     return analytics.pay_jump_audit(Db(spark, root))
+
+
+# ------------------------------------------- movement, forecasts and audits
+
+# The raise that the pay runs of a half-year stand around, and the bonus paid before it.
+RAISE_DATE = dt.date(2026, 10, 1)
+ONE_OFF_BONUS = (3, "Bonus", Decimal("3000.00"), dt.date(2026, 9, 16), 3)
+
+
+def staff_movement_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Opening headcount, joiners, leavers, transfers and closing headcount per month and department."""
+    return movement.staff_movement(Db(spark, root))
+
+
+def retention_by_hire_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each hire year's employees still there after one, two, three and more years."""
+    return movement.retention_by_hire_year(Db(spark, root))
+
+
+def payroll_growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Accrual payroll growth per department, split into joiners, leavers, salary and other changes."""
+    return reports.payroll_growth_drivers(Db(spark, root))
+
+
+def org_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and salary cost of everyone under each manager."""
+    return org.cost_rollup(Db(spark, root).employees)
+
+
+def payroll_period_close_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Reported payroll runs against the ledger; runs with an unreadable date are set aside."""
+    db = Db(spark, root)
+    runs = checks.dated_runs(db.payroll_runs)
+    unreadable = runs.filter("day is null").drop("day").withColumn("reason", F.lit("payment_date_unreadable"))
+    replace(unreadable, job_dir(spark, root, "payroll_period_close_reconciliation/rejected_runs", out_dir))
+    return checks.close_reconciliation(db.payroll, runs)
+
+
+def history_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Applied salary changes with the versions they opened and closed and their approval."""
+    db = Db(spark, root)
+    return history.change_audit(history_apply_changes(spark, root), db.salary_changes, db.change_approvals)
+
+
+def workforce_roll_forward(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hires, dismissals and salary changes applied one after another; returns every employee afterwards."""
+    staff, _ = roll_forward.roll_forward(Db(spark, root), job_dir(spark, root, "workforce_roll_forward", out_dir))
+    return staff.select("id", "position_id", "hire_date", "salary", "bonus_percent", "dismiss_date")
+
+
+def payroll_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Payroll cost per coming pay date and department, from the staff tables rolled forward."""
+    db = Db(spark, root)
+    staff, versions = roll_forward.roll_forward(db, job_dir(spark, root, "payroll_forecast", out_dir))
+    return roll_forward.forecast(db, staff, versions)
+
+
+def payroll_around_indexation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pay before and after a raise in one ledger batch; a refused step returns no rows and writes nothing.
+
+    The payments are one named batch and the other tables whole snapshots, so a
+    restart replaces what an interrupted run wrote.
+    """
+    db = Db(spark, root)
+    out_dir = out_dir or job_dir(spark, root, "payroll_around_indexation")
+    name = f"around-{RAISE_DATE.isoformat()}"
+    columns = "employee_id bigint, type string, amount decimal(18,2), payment_date date, bonus_type_id bigint"
+    one_off = spark.createDataFrame([ONE_OFF_BONUS], columns)
+    overrides = spark.createDataFrame(
+        [(e, Decimal(s)) for e, s in INDEX_OVERRIDES], "employee_id bigint, salary decimal(18,2)")
+    ledger = keyed_after(spark, root, "payroll", name, out_dir)
+    try:
+        payments, staff, versions = roll_forward.around_indexation(db, ledger, one_off, overrides, RAISE_DATE)
+    except payroll.RejectedRun:
+        return payroll.empty_run(spark, with_id=True)
+    replace(staff, job_dir(spark, root, "tables/employees", out_dir))
+    replace(versions, job_dir(spark, root, "tables/salary_history", out_dir))
+    return append_to(spark, root, "payroll", payments, name, out_dir)

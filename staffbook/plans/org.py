@@ -67,3 +67,62 @@ def hierarchy_levels(employees: DataFrame) -> DataFrame:
             F.lit(True).alias("in_cycle"),
         ))
     return out
+
+
+def _cycle_members(links: DataFrame) -> DataFrame:
+    """``id, cycle`` of everyone on a manager cycle, ``cycle`` being its smallest id.
+
+    ``links`` holds ``id, up``. Every round doubles how far ``up`` reaches. Chains
+    that end drop out, and people who only lead into a cycle stop being
+    anybody's ancestor; when nothing changes any more, the ancestors left are the
+    cycles' members.
+    """
+    reach = links.withColumn("cycle", F.col("up")).checkpoint(eager=True)
+    before = None
+    while True:
+        now = reach.agg(F.count(F.lit(1)), F.count_distinct("up"), F.sum(F.col("cycle").cast("decimal(38,0)"))).first()
+        if now[0] == 0 or now == before:
+            break
+        before = now
+        further = reach.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("cycle").alias("_cycle"))
+        reach = reach.join(further, "up").select(
+            "id", F.col("_up").alias("up"), F.least("cycle", "_cycle").alias("cycle")).checkpoint(eager=True)
+    return reach.join(reach.select(F.col("up").alias("id")).distinct(), "id", "left_semi").select("id", "cycle")
+
+
+def cost_rollup(employees: DataFrame) -> DataFrame:
+    """Headcount and salaries of everyone under each manager, direct and indirect.
+
+    Sums double their reach in every round: what lies within ``n`` links is added
+    to the manager ``n`` links up, so no pairs of managers and subordinates are
+    formed and a chain of any length takes a logarithmic number of rounds.
+    Everyone on a cycle is under everyone else on it.
+    """
+    shared_dir(employees.sparkSession)
+    active = F.col("dismiss_date").isNull()
+    own = employees.select(
+        "id", F.lit(1).cast("bigint").alias("staff"), active.cast("bigint").alias("active_staff"),
+        F.when(active, F.coalesce("salary", F.lit(0))).otherwise(0).cast("decimal(38,2)").alias("salary_total"))
+    measures = ["staff", "active_staff", "salary_total"]
+
+    def added(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).agg(*[F.sum(c).cast(own.schema[c].dataType).alias(c) for c in measures])
+
+    known = employees.select(F.col("id").alias("up"))
+    links = employees.select("id", F.col("manager_id").alias("up")).filter("up is not null").join(known, "up", "left_semi")
+    cycles = _cycle_members(links.select("id", "up")).checkpoint(eager=True)
+    links = links.join(cycles, "id", "left_anti").select("id", "up").checkpoint(eager=True)
+    under = own
+    while links.count():
+        passed = added(links.join(under, "id").drop("id"), "up").withColumnRenamed("up", "id")
+        under = added(under.unionByName(passed), "id").checkpoint(eager=True)
+        further = links.select(F.col("id").alias("up"), F.col("up").alias("_up"))
+        links = links.join(further, "up").select("id", F.col("_up").alias("up")).checkpoint(eager=True)
+    whole = added(under.join(cycles, "id").drop("id"), "cycle")
+    on_cycle = cycles.join(whole, "cycle").select("id", *measures)
+    total = under.join(cycles, "id", "left_anti").unionByName(on_cycle)
+    mine = own.select("id", *[F.col(c).alias(f"own_{c}") for c in measures])
+    return total.join(mine, "id").select(
+        F.col("id").alias("manager_id"),
+        *[(F.col(c) - F.col(f"own_{c}")).cast(own.schema[c].dataType).alias(c) for c in measures]
+    ).filter("staff > 0")

@@ -27,6 +27,7 @@ from staffbook.functions.dates import (
     quarter_start,
 )
 from staffbook.functions.money import avg_whole, growth2, ratio2, whole
+from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import BROADCAST_MAX_BYTES, employee_departments, estimated_bytes, with_department
 from staffbook.operators.ranking import with_tile
@@ -234,6 +235,40 @@ def accrual_vs_cash_gap(db: Db, quarter: dt.date | str = CASH_QUARTER, periods=A
     )
 
 
+def payroll_growth_drivers(db: Db, periods: Sequence[Period] = ACCRUAL_2026) -> DataFrame:
+    """What changed each department's accrual payroll between two periods.
+
+    The difference is split into people paid only in the later period, people
+    paid only in the earlier one, and salary and other changes of those paid in both.
+    """
+    day, amount = F.col("payment_date"), F.col("amount")
+    first, second = (day.between(F.lit(p.start), F.lit(p.end)) for p in periods)
+    salary = payment_kind("type") == "salary"
+    p = db.payroll.select("id", "employee_id", "type", "amount", "payment_date").filter(first | second)
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, amount)), F.lit(0))
+
+    per = distinct_payments(p).groupBy("employee_id").agg(
+        F.count_if(first).alias("n1"), F.count_if(second).alias("n2"),
+        total(first).alias("t1"), total(second).alias("t2"),
+        total(first & salary).alias("s1"), total(second & salary).alias("s2"),
+    )
+    both = (F.col("n1") > 0) & (F.col("n2") > 0)
+    parts = {
+        "q1_total": F.col("t1"),
+        "q2_total": F.col("t2"),
+        "joined": F.when(F.col("n1") == 0, F.col("t2")),
+        "departed": F.when(F.col("n2") == 0, -F.col("t1")),
+        "salary_change": F.when(both, F.col("s2") - F.col("s1")),
+        "other_change": F.when(both, F.col("t2") - F.col("s2") - F.col("t1") + F.col("s1")),
+    }
+    depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
+    return per.join(depts, "employee_id").groupBy("department_name").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(name) for name, c in parts.items()
+    ])
+
+
 # ------------------------------------------------------------------- churn
 
 

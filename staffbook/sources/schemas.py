@@ -81,6 +81,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("salary", MONEY),
         ("start_date", T.DateType()),
     ),
+    "payroll_runs": _struct(
+        ("run_id", T.LongType()),
+        ("payment_date", T.StringType()),
+        ("type", T.StringType()),
+        ("payments", T.LongType()),
+        ("total", MONEY),
+    ),
+    "change_approvals": _struct(
+        ("seq", T.LongType()), ("approver_id", T.LongType()), ("reason", T.StringType())
+    ),
 }
 
 # Columns the source declares mandatory (NOT NULL), per table.
