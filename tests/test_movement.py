@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from oracle import assert_matches
+from oracle import assert_matches, duck, normalise
 from staffbook.plans import jobs, org
 
 CASES = [
@@ -52,3 +52,26 @@ def test_forecast_agrees_with_the_rolled_forward_staff(spark, small_dir, out_dir
     for day in {r.pay_date for r in forecast}:
         there = [e for e in staff if e.hire_date <= day and (e.dismiss_date is None or e.dismiss_date >= day)]
         assert sum(r.headcount for r in forecast if r.pay_date == day) == len(there)
+
+
+def test_forecast_amounts_follow_the_versions_in_force(spark, small_dir, out_dir):
+    got = normalise(tuple(r) for r in jobs.payroll_forecast(spark, small_dir, out_dir).collect())
+    written = f"{out_dir}/payroll_forecast"
+    want = duck(small_dir).execute(f"""
+        WITH due AS (
+            SELECT c.pay_date, v.id IS NOT NULL AS found, e.salary AS s, e.bonus_percent AS b, e.position_id AS p,
+                   v.salary, v.bonus_percent, v.position_id
+            FROM '{written}/employees/*.parquet' e JOIN pay_calendar c
+              ON e.hire_date <= c.pay_date AND (e.dismiss_date IS NULL OR e.dismiss_date >= c.pay_date)
+            LEFT JOIN '{written}/salary_history/*.parquet' v ON v.employee_id = e.id
+              AND v.date_from <= c.pay_date AND (v.date_to IS NULL OR v.date_to >= c.pay_date)
+        ),
+        rated AS (
+            SELECT pay_date, if(found, salary, s) AS salary, if(found, position_id, p) AS position_id,
+                   if(found, bonus_percent, b) AS percent FROM due
+        )
+        SELECT pay_date, d.name, count(*), coalesce(sum(salary), 0),
+               coalesce(sum(CAST(CAST(salary * percent AS DECIMAL(38,4)) * 0.01 AS DECIMAL(38,2))), 0)
+        FROM rated LEFT JOIN positions p ON p.id = position_id LEFT JOIN departments d ON d.id = p.department_id
+        GROUP BY 1, 2""").fetchall()
+    assert got == normalise(want)
