@@ -2,12 +2,17 @@
 
 The patterns label the credentials of the corpus by kind. For each kind an
 automaton is learned from a bounded sample of them, and every other string that
-could be a credential is scored by how likely the formats make it.
+could be a credential is scored by how likely the formats make it. It is one if
+it is as likely as known credentials and less likely as ordinary text.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
+from collections import Counter
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,12 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 # Access keys and hex strings lie within such a run, and so does any unquoted credential.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+ORDINARY = re.compile(r"[A-Za-z+/_=-]{3,11}")
 SAMPLE = 1000
+WORD = "word"
+# Bits for each character by which frequencies learned from a sample may be off.
+SLACK = 0.1
 
 Span = tuple[int, int, int]
 
@@ -44,40 +53,83 @@ def known_secrets(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return sorted(spans), runs
 
 
+class Words:
+    """How likely a string is as ordinary text: each letter after the one before it, and each change of case."""
+
+    def __init__(self, examples: list[str]):
+        self.pairs: Counter[str] = Counter()
+        self.changes: Counter[bool] = Counter()
+        for text in examples:
+            self.pairs.update(self._pairs(text))
+            self.changes.update(self._changes(text))
+        self.firsts: Counter[str] = Counter()
+        for pair, n in self.pairs.items():
+            self.firsts[pair[0]] += n
+
+    @staticmethod
+    def _pairs(text: str) -> list[str]:
+        lower = " " + text.lower()
+        return [lower[i:i + 2] for i in range(len(text))]
+
+    @staticmethod
+    def _changes(text: str) -> list[bool]:
+        upper = [c.isupper() for c in text]
+        return [a != b for a, b in zip(upper, upper[1:])]
+
+    def likelihood(self, text: str) -> float:
+        """Mean log2 probability of a character; what was never seen counts as seen half a time."""
+        total = sum(math.log2((self.pairs[p] + 0.5) / (self.firsts[p[0]] + 32)) for p in self._pairs(text))
+        for change in self._changes(text):
+            total += math.log2((self.changes[change] + 0.5) / (self.changes.total() + 1))
+        return total / len(text) if text else 0.0
+
+
 class Formats:
-    """An automaton for each kind, and the likelihood that all but a hundredth of its examples reach."""
+    """An automaton for each kind, the likelihood that all but a hundredth of its examples reach, and ordinary words."""
 
-    def __init__(self, examples: dict[str, list[str]]):
+    def __init__(self, examples: dict[str, list[str]], words: list[str]):
+        self.words = Words(words)
         self.models = []
         for _, some in sorted(examples.items()):
             model = Automaton(some)
-            self.models.append((model, float(np.quantile([model.likelihood(t) for t in some], 0.01)) - 1e-9))
+            self.models.append((model, float(np.quantile([model.likelihood(t) for t in some], 0.01)) - SLACK))
 
     def accepts(self, text: str) -> bool:
-        """Whether a string with letters and digits is as likely as the credentials of some kind."""
-        if text.isdigit() or not any(c.isdigit() for c in text):
+        """Whether a string is as likely as the credentials of some kind, and less likely as ordinary text.
+
+        Plain numbers and rules of punctuation are none.
+        """
+        if text.isdigit() or not any(c.isalnum() for c in text):
             return False
-        return any(model.likelihood(text) >= least for model, least in self.models)
+        best = max((x for model, least in self.models if (x := model.likelihood(text)) >= least), default=-math.inf)
+        return best > -math.inf and best > self.words.likelihood(text)
 
 
 def find(text: str, formats: Formats) -> list[Span]:
-    """All spans of a text: pattern matches, and likely candidates that overlap none of them."""
+    """All spans of a text: pattern matches, and likely candidates that none of them covers whole."""
     spans, runs = known_secrets(text)
-    likely = [(a, 3, b) for a, b in runs if not any(s < b and a < e for s, _, e in spans) and formats.accepts(text[a:b])]
+    likely = [(a, 3, b) for a, b in runs if not any(s <= a and b <= e for s, _, e in spans) and formats.accepts(text[a:b])]
     return sorted(spans + likely)
 
 
 def learn_formats(documents: DataFrame, text: str = "text") -> Formats:
-    """Learn the formats of at most ``SAMPLE`` distinct credentials of each kind, drawn by hash from the corpus."""
+    """Learn the formats of at most ``SAMPLE`` distinct credentials of each kind, drawn by hash from the corpus.
+
+    As many words that are too short for a credential show what ordinary text looks like.
+    """
     schema = pa.schema([("kind", pa.string()), ("value", pa.string())])
 
     def label(batches):
         for batch in slices(batches, "text"):
-            found = set()
+            found, words = set(), set()
             for t in texts(batch, "text"):
                 for start, kind, end in known_secrets(t)[0]:
                     value = ASSIGN.match(t, start, end)[2] if kind == 0 else t[start:end]
                     found.add((KINDS[kind], value))
+                words.update(t.split())
+            # The first of all words by hash are among the first of each batch.
+            some = nsmallest(SAMPLE, ((zlib.crc32(w.encode()), w) for w in words if ORDINARY.fullmatch(w)))
+            found.update((WORD, w) for _, w in some)
             if found:
                 yield table(dict(zip(("kind", "value"), map(list, zip(*sorted(found))))), schema)
 
@@ -85,11 +137,12 @@ def learn_formats(documents: DataFrame, text: str = "text") -> Formats:
     values = values.filter(F.length("value") <= 256).persist()
     drawn = {
         kind: [r["value"] for r in values.filter(F.col("kind") == kind)
-               .orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()]
-        for kind in KINDS[:3]
+               .orderBy(F.crc32("value"), "value").limit(SAMPLE).collect()]
+        for kind in (*KINDS[:3], WORD)
     }
     values.unpersist()
-    return Formats({kind: some for kind, some in drawn.items() if len(some) >= 20})
+    words = drawn.pop(WORD)
+    return Formats({kind: some for kind, some in drawn.items() if len(some) >= 20}, words)
 
 
 def find_secrets(documents: DataFrame, formats: Formats, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -121,6 +121,26 @@ def test_secrets_are_found_by_pattern_and_format(spark):
     assert rows(secrets.redact(df, formats))[302].text == "see [removed] here"
 
 
+def test_every_candidate_is_scored(spark):
+    # Keys made up for the test.
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def key(n, signs=letters + "0123456789"):
+        return "".join(draw.choices(signs, k=n))
+
+    plain = "the international understanding of all these characteristics and their representative sense in this region"
+    texts = [f"token: {key(draw.randint(12, 40))} {plain}" for _ in range(300)]
+    alone = [key(11) + "7" for _ in range(50)] + [key(20, letters) for _ in range(50)]
+    alone += [f"{key(9)}X{TOKENS[i][:20]}X{key(9)}" for i in range(50)]
+    texts += [f"see {k} here" for k in alone] + [plain, "call 004930123456 ------------------"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = rows(secrets.redact(df, secrets.learn_formats(df)))
+    for start in (300, 350, 400):
+        assert sum(found[i].text == "see [removed] here" for i in range(start, start + 50)) >= 47
+    assert [found[i].text for i in (450, 451)] == texts[450:]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = "<p>" + "ä" * 100
     pages = spark.createDataFrame(
