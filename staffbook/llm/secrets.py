@@ -33,6 +33,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 ORDINARY = re.compile(r"[A-Za-z+/_=-]{3,11}")
 SAMPLE = 1000
+FEW = 20
 WORD = "word"
 # Bits for each character by which frequencies learned from a sample may be off.
 SLACK = 0.1
@@ -85,14 +86,20 @@ class Words:
 
 
 class Formats:
-    """An automaton for each kind, the likelihood that all but a hundredth of its examples reach, and ordinary words."""
+    """An automaton for each kind, the likelihood that all but a hundredth of its examples reach, and ordinary words.
+
+    Fewer than ``FEW`` examples say little about a format: a string must then be
+    as likely as half of them, and as long as one of them.
+    """
 
     def __init__(self, examples: dict[str, list[str]], words: list[str]):
         self.words = Words(words)
         self.models = []
         for _, some in sorted(examples.items()):
             model = Automaton(some)
-            self.models.append((model, float(np.quantile([model.likelihood(t) for t in some], 0.01)) - SLACK))
+            few = len(some) < FEW
+            least = float(np.quantile([model.likelihood(t) for t in some], 0.5 if few else 0.01)) - (1e-9 if few else SLACK)
+            self.models.append((model, least, {len(t) for t in some} if few else None))
 
     def accepts(self, text: str) -> bool:
         """Whether a string is as likely as the credentials of some kind, and less likely as ordinary text.
@@ -101,7 +108,8 @@ class Formats:
         """
         if text.isdigit() or not any(c.isalnum() for c in text):
             return False
-        best = max((x for model, least in self.models if (x := model.likelihood(text)) >= least), default=-math.inf)
+        best = max((x for model, least, lengths in self.models
+                    if (not lengths or len(text) in lengths) and (x := model.likelihood(text)) >= least), default=-math.inf)
         return best > -math.inf and best > self.words.likelihood(text)
 
 
@@ -112,10 +120,12 @@ def find(text: str, formats: Formats) -> list[Span]:
     return sorted(spans + likely)
 
 
-def learn_formats(documents: DataFrame, text: str = "text") -> Formats:
+def learn_formats(documents: DataFrame, text: str = "text", longest: int = 256) -> Formats:
     """Learn the formats of at most ``SAMPLE`` distinct credentials of each kind, drawn by hash from the corpus.
 
     As many words that are too short for a credential show what ordinary text looks like.
+    Credentials of more than ``longest`` characters are not learned from, since the
+    automata are built in memory; pattern matches and candidates may have any length.
     """
     schema = pa.schema([("kind", pa.string()), ("value", pa.string())])
 
@@ -134,7 +144,7 @@ def learn_formats(documents: DataFrame, text: str = "text") -> Formats:
                 yield table(dict(zip(("kind", "value"), map(list, zip(*sorted(found))))), schema)
 
     values = map_arrow(documents.select(F.col(text).alias("text")), label, "kind string, value string").distinct()
-    values = values.filter(F.length("value") <= 256).persist()
+    values = values.filter(F.length("value") <= longest).persist()
     drawn = {
         kind: [r["value"] for r in values.filter(F.col("kind") == kind)
                .orderBy(F.crc32("value"), "value").limit(SAMPLE).collect()]
@@ -142,7 +152,7 @@ def learn_formats(documents: DataFrame, text: str = "text") -> Formats:
     }
     values.unpersist()
     words = drawn.pop(WORD)
-    return Formats({kind: some for kind, some in drawn.items() if len(some) >= 20}, words)
+    return Formats({kind: some for kind, some in drawn.items() if some}, words)
 
 
 def find_secrets(documents: DataFrame, formats: Formats, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -141,6 +141,16 @@ def test_every_candidate_is_scored(spark):
     assert [found[i].text for i in (450, 451)] == texts[450:]
 
 
+def test_formats_are_learned_from_few_examples(spark):
+    # Keys made up for the test.
+    texts = [f"token=Kx{t[:22].upper()}" for t in TOKENS[:5]] + [f"see Kx{t[:22].upper()} here" for t in TOKENS[5:25]]
+    texts += ["see Kx7A here", "see understanding2024 here"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = rows(secrets.redact(df, secrets.learn_formats(df)))
+    assert sum(found[i].text == "see [removed] here" for i in range(5, 25)) >= 5
+    assert [found[i].text for i in (25, 26)] == texts[25:]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = "<p>" + "ä" * 100
     pages = spark.createDataFrame(
