@@ -28,10 +28,21 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may be missing or repeated: every row has a number of its own here. Rows
+    without an id come last in their group, and the number decides between equal ids.
+    """
+    # Written once, so that the numbers stay the same however often the rows are read.
+    folder = fresh_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(numbered, shingle=4, radius=4, key="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min_by("_row", order).alias("_row")).select("_row")
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def no_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
