@@ -22,8 +22,10 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality classifier does not reject."""
+    """Keep documents that the quality classifier does not reject; all of them if the labels are too few to fit one."""
     model = quality.fit_quality(queries.fit_sample(docs, sf_dir, "quality", 5, 0))
+    if not model.fitted:
+        return docs
     return quality.score_texts(docs, model).filter("score >= 0.3").select(docs.columns)
 
 

@@ -19,6 +19,7 @@ from staffbook.llm.workers import add_columns
 
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+LEAST_TEXTS = 10
 
 
 @dataclass
@@ -30,9 +31,14 @@ class QualityModel:
     weights: np.ndarray
     rate: float
 
+    @property
+    def fitted(self) -> bool:
+        """Whether texts are told apart; otherwise all get the same score."""
+        return len(self.weights) > 0
+
     def scorer(self):
         """A function from texts to the probability that they are good."""
-        if not len(self.weights):
+        if not self.fitted:
             return lambda some: np.full(len(some), self.rate)
         packers = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False)
                    for d in (self.good, self.bad)]
@@ -76,13 +82,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
     """Build the dictionaries from the even rows of a sample and calibrate on the odd ones.
 
-    A sample without both classes gives every text the share of good rows, or
-    one half if the sample is empty.
+    With fewer than ``LEAST_TEXTS`` (10) good or bad texts among the even rows, or
+    only one class among the odd ones, the model is not ``fitted``: it gives every
+    text the share of good rows, or one half if the sample is empty.
     """
     rate = float(np.mean([y for _, y in sample])) if sample else 0.5
     built, held = sample[::2], sample[1::2]
     groups = [[t.encode("utf-8") for t, y in built if y == want and t] for want in (1, 0)]
-    if min(map(len, groups)) < 10 or len({y for _, y in held}) < 2:
+    if min(map(len, groups)) < LEAST_TEXTS or len({y for _, y in held}) < 2:
         return QualityModel(b"", b"", np.empty(0), rate)
     dictionaries = []
     for group in groups:
