@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from staffbook.llm.workers import add_columns
 
 DICTIONARY_BYTES = 64 << 10
+PART_BYTES = 2048
 LEVEL = 3
 LEAST_TEXTS = 10
 
@@ -79,9 +80,20 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
+def _parts(text: bytes, number: int) -> list[bytes]:
+    """At most ``number`` parts of ``PART_BYTES``, spread evenly from the beginning of a text to its end."""
+    number = min(number, -(-len(text) // PART_BYTES))
+    last = max(len(text) - PART_BYTES, 0)
+    return [text[i:i + PART_BYTES] for i in (last * k // max(number - 1, 1) for k in range(number))]
+
+
+def fit_quality(sample: list[tuple[str, int]], parts: int = 4) -> QualityModel:
     """Build the dictionaries from the even rows of a sample and calibrate on the odd ones.
 
+    Each text gives a dictionary at most ``parts`` parts of 2 KB (two or more),
+    spread over its whole length, so that long texts do not crowd out the rest.
+    Calibration takes whole texts.
+
     With fewer than ``LEAST_TEXTS`` (10) good or bad texts among the even rows, or
     only one class among the odd ones, the model is not ``fitted``: it gives every
     text the share of good rows, or one half if the sample is empty.
@@ -93,9 +105,8 @@ def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
         return QualityModel(b"", b"", np.empty(0), rate)
     dictionaries = []
     for group in groups:
-        # Parts of about 2 KB, spread over the group, so that long texts do not crowd out the rest.
-        parts = [t[i:i + 2048] for t in group for i in range(0, min(len(t), 8192), 2048)]
-        dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes())
+        drawn = [part for t in group for part in _parts(t, parts)]
+        dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, drawn).as_bytes())
     model = QualityModel(*dictionaries, np.zeros(6), rate)
     packers = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False)
                for d in dictionaries] + [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)]

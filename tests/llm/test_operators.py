@@ -220,3 +220,14 @@ def test_classifiers_separate_made_up_classes():
     truth = np.array([y for _, y in sample[400:]], bool)
     assert score[truth].min() > score[~truth].max()
     assert quality.fit_quality([]).scorer()(["x"])[0] == toxicity.fit_toxicity([]).scorer()(["x"])[0] == 0.5
+
+
+def test_quality_dictionaries_know_the_ends_of_long_texts():
+    draw = random.Random(8)
+
+    def text(last):
+        return " ".join(draw.choices("river stone light walks under green".split(), k=2000) + draw.choices(last, k=2000))
+
+    sample = [(text(["meadow", "harvest"] if y else ["jackpot", "casino"]), y) for _ in range(40) for y in (1, 1, 0, 0)]
+    model = quality.fit_quality(sample)
+    assert b"harvest" in model.good and b"casino" in model.bad
