@@ -1,6 +1,9 @@
 """Compare versions of texts by sketches of their paragraphs, with DataFrame functions only.
 
 A text is a set of digests, one for each run of up to 16 words of a paragraph.
+Runs are counted from the start of the paragraph, so a word put in or taken out
+changes all digests from there to the paragraph's end, and a paragraph of fewer
+than 32 words shares nothing with a version whose second half is rewritten.
 An invertible Bloom lookup table holds such a set in three subtables: each digest
 is added to one cell of each, which keeps a count and the XOR of the digests and
 of their checksums. The difference of two tables holds only what the texts do
