@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.llm import (
-    decontaminate, labelled, packing, quality, repeats, revisions, secrets, simhash, token_files, toxicity, web_archive,
+    decontaminate, filter_audit, labelled, packing, quality, repeats, revisions, secrets, shards, simhash, token_files,
+    toxicity, web_archive,
 )
 from staffbook.llm.batches import read_table
 from staffbook.llm.store import fresh_folder
@@ -117,3 +118,19 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of the filters."""
+    documents = filter_audit.text_faults(read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text"))
+    return filter_audit.audit_orders(filter_audit.count_masks(
+        documents, read_table(spark, sf_dir, "labels"), F.coalesce("lang", F.lit(""))))
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents shuffled into eight shards, with each one's place and a checksum of its text."""
+    placed = shards.shuffle_into_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
