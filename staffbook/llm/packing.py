@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffbook.llm.batches import slices
 from staffbook.llm.store import fresh_folder
-from staffbook.llm.tokens import encoder
+from staffbook.llm.tokens import BATCH_BYTES, encoder
 from staffbook.llm.workers import map_arrow
 
 # Pieces of one length are ranked in so many groups, each in a task of its own.
@@ -115,17 +115,17 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(batches):
-        encode = encoder(tokenizer)
-        for batch in slices(batches, "text"):
-            ids, offsets = encode.encode(batch.column("text"))
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-            offsets = offsets + np.arange(len(offsets))
-            rows = [
-                (key, n, start - begin, min(capacity, end - start), zlib.crc32(ids[start:min(start + capacity, end)]))
-                for key, begin, end in zip(batch.column("key").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist())
-                for n, start in enumerate(range(begin, end, capacity))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        with encoder(tokenizer) as encode:
+            for batch in slices(batches, "text", BATCH_BYTES):
+                ids, offsets = encode.encode(batch.column("text"))
+                ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
+                offsets = offsets + np.arange(len(offsets))
+                rows = [
+                    (key, n, start - begin, min(capacity, end - start), zlib.crc32(ids[start:min(start + capacity, end)]))
+                    for key, begin, end in zip(batch.column("key").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist())
+                    for n, start in enumerate(range(begin, end, capacity))
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     chosen = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     return map_arrow(chosen, cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")

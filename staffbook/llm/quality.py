@@ -20,7 +20,6 @@ from staffbook.llm.workers import add_columns
 DICTIONARY_BYTES = 64 << 10
 PART_BYTES = 2048
 LEVEL = 3
-LEAST_TEXTS = 10
 
 
 @dataclass
@@ -87,26 +86,30 @@ def _parts(text: bytes, number: int) -> list[bytes]:
     return [text[i:i + PART_BYTES] for i in (last * k // max(number - 1, 1) for k in range(number))]
 
 
+def _dictionary(parts: list[bytes]) -> bytes:
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(parts)[-DICTIONARY_BYTES:]
+
+
 def fit_quality(sample: list[tuple[str, int]], parts: int = 4) -> QualityModel:
-    """Build the dictionaries from the even rows of a sample and calibrate on the odd ones.
+    """Build the dictionaries from every other row of each class in a sample, and calibrate on the rest.
 
     Each text gives a dictionary at most ``parts`` parts of 2 KB (two or more),
     spread over its whole length, so that long texts do not crowd out the rest.
-    Calibration takes whole texts.
+    Too few parts to train on are the dictionary themselves. Calibration takes
+    whole texts. A single text of a class serves for both.
 
-    With fewer than ``LEAST_TEXTS`` (10) good or bad texts among the even rows, or
-    only one class among the odd ones, the model is not ``fitted``: it gives every
-    text the share of good rows, or one half if the sample is empty.
+    Without texts of both classes the model is not ``fitted``: it gives every text
+    the share of good rows, or one half if the sample is empty.
     """
     rate = float(np.mean([y for _, y in sample])) if sample else 0.5
-    built, held = sample[::2], sample[1::2]
-    groups = [[t.encode("utf-8") for t, y in built if y == want and t] for want in (1, 0)]
-    if min(map(len, groups)) < LEAST_TEXTS or len({y for _, y in held}) < 2:
+    classes = [[t for t, y in sample if y == want and t] for want in (1, 0)]
+    if not all(classes):
         return QualityModel(b"", b"", np.empty(0), rate)
-    dictionaries = []
-    for group in groups:
-        drawn = [part for t in group for part in _parts(t, parts)]
-        dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, drawn).as_bytes())
+    dictionaries = [_dictionary([part for t in some[::2] for part in _parts(t.encode("utf-8"), parts)]) for some in classes]
+    held = [(t, y) for some, y in zip(classes, (1, 0)) for t in some[1::2] or some] + [("", y) for t, y in sample[1::2] if not t]
     model = QualityModel(*dictionaries, np.zeros(6), rate)
     packers = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False)
                for d in dictionaries] + [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)]

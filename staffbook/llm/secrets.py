@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from heapq import nsmallest
 
@@ -29,10 +30,11 @@ ASSIGN = re.compile(
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-# Access keys and hex strings lie within such a run, and so does any unquoted credential.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-ORDINARY = re.compile(r"[A-Za-z+/_=-]{3,11}")
+# Access keys and hex strings lie within such a run, and so does any unquoted credential but for dots at its ends.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-]")
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{3,11}")
 SAMPLE = 1000
+# After so many examples of a format, the doubt about it has fallen to a third.
 FEW = 20
 WORD = "word"
 # Bits for each character by which frequencies learned from a sample may be off.
@@ -55,10 +57,16 @@ def known_secrets(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
 
 
 class Words:
-    """How likely a string is as ordinary text: each letter after the one before it, and each change of case."""
+    """How likely a string is as ordinary text: each character after the one before it, and each change of case.
+
+    A dot parts words, as in the names of files and hosts. One digit is as likely as another.
+    """
+
+    ALIKE = str.maketrans("123456789.", "000000000 ")
 
     def __init__(self, examples: list[str]):
-        self.pairs: Counter[str] = Counter()
+        # Numbers are ordinary text, even if the sample has none.
+        self.pairs: Counter[str] = Counter({"00": 32})
         self.changes: Counter[bool] = Counter()
         for text in examples:
             self.pairs.update(self._pairs(text))
@@ -69,8 +77,8 @@ class Words:
 
     @staticmethod
     def _pairs(text: str) -> list[str]:
-        lower = " " + text.lower()
-        return [lower[i:i + 2] for i in range(len(text))]
+        lower = " " + text.lower().translate(Words.ALIKE)
+        return [lower[i:i + 2] for i in range(len(text)) if lower[i + 1] != " "]
 
     @staticmethod
     def _changes(text: str) -> list[bool]:
@@ -80,16 +88,18 @@ class Words:
     def likelihood(self, text: str) -> float:
         """Mean log2 probability of a character; what was never seen counts as seen half a time."""
         total = sum(math.log2((self.pairs[p] + 0.5) / (self.firsts[p[0]] + 32)) for p in self._pairs(text))
+        total -= math.log2(10) * sum(c.isdigit() for c in text)
         for change in self._changes(text):
             total += math.log2((self.changes[change] + 0.5) / (self.changes.total() + 1))
         return total / len(text) if text else 0.0
 
 
 class Formats:
-    """An automaton for each kind, the likelihood that all but a hundredth of its examples reach, and ordinary words.
+    """An automaton for each kind, the likelihood and the lengths that it asks for, and ordinary words.
 
-    Fewer than ``FEW`` examples say little about a format: a string must then be
-    as likely as half of them, and as long as one of them.
+    Few examples say little about a format. A string must be as likely as half of
+    them if there are hardly any, and as all but a hundredth of them if there are
+    many; its length may differ from theirs by more, the more there are.
     """
 
     def __init__(self, examples: dict[str, list[str]], words: list[str]):
@@ -97,19 +107,25 @@ class Formats:
         self.models = []
         for _, some in sorted(examples.items()):
             model = Automaton(some)
-            few = len(some) < FEW
-            least = float(np.quantile([model.likelihood(t) for t in some], 0.5 if few else 0.01)) - (1e-9 if few else SLACK)
-            self.models.append((model, least, {len(t) for t in some} if few else None))
+            doubt = math.exp(-len(some) / FEW)
+            least = float(np.quantile([model.likelihood(t) for t in some], 0.01 + 0.49 * doubt)) - SLACK * (1 - doubt)
+            self.models.append((model, least - 1e-9, sorted({len(t) for t in some}), len(some) ** 2 // 100))
+
+    @staticmethod
+    def _length_known(length: int, lengths: list[int], apart: int) -> bool:
+        at = bisect_left(lengths, length - apart)
+        return at < len(lengths) and lengths[at] <= length + apart
 
     def accepts(self, text: str) -> bool:
         """Whether a string is as likely as the credentials of some kind, and less likely as ordinary text.
 
-        Plain numbers and rules of punctuation are none.
+        Rules of punctuation are none.
         """
-        if text.isdigit() or not any(c.isalnum() for c in text):
+        if not any(c.isalnum() for c in text):
             return False
-        best = max((x for model, least, lengths in self.models
-                    if (not lengths or len(text) in lengths) and (x := model.likelihood(text)) >= least), default=-math.inf)
+        best = max((x for model, least, lengths, apart in self.models
+                    if self._length_known(len(text), lengths, apart) and (x := model.likelihood(text)) >= least),
+                   default=-math.inf)
         return best > -math.inf and best > self.words.likelihood(text)
 
 

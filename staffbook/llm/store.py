@@ -34,6 +34,12 @@ def make_folder(uri: str) -> None:
     system.create_dir(path, recursive=True)
 
 
+def remove_folder(uri: str) -> None:
+    """Remove a folder that this run has made with ``fresh_folder``."""
+    system, path = locate(uri)
+    system.delete_dir(path)
+
+
 def open_output(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
     return system.open_output_stream(path)

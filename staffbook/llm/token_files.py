@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffbook.llm.batches import slices
 from staffbook.llm.store import make_folder, open_input, open_output
-from staffbook.llm.tokens import encoder
+from staffbook.llm.tokens import BATCH_BYTES, encoder
 from staffbook.llm.workers import map_arrow
 
 READ_TOKENS = 4 << 20
@@ -42,11 +42,14 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     make_folder(folder)
 
     def write(batches):
-        encode = encoder(tokenizer)
+        with encoder(tokenizer) as encode:
+            yield from write_part(encode, batches)
+
+    def write_part(encode, batches):
         width = 2 if max(encode.vocab_size - 1, end_id) < 1 << 16 else 4
         path = f"{folder}/{uuid.uuid4().hex}"
         sizes, keys, out = [], [], None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BATCH_BYTES):
             out = out or open_output(f"{path}.ids")
             ids, offsets = encode.encode(batch.column("text"))
             ends = offsets[1:]

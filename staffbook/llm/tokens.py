@@ -14,7 +14,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,10 @@ import pyarrow.compute as pc
 
 from staffbook.llm.batches import ranges
 
-# Ids are kept as bytes, about 200 bytes a word in all.
-CACHED_WORDS = 1_000_000
+# Words and ids that a worker keeps between batches, with the dictionary's own share of an entry.
+CACHED_BYTES, ENTRY_BYTES = 64 << 20, 100
+# Texts encoded at a time.
+BATCH_BYTES = 2 << 20
 # A space before white space or at the end of a text, where a cut needs care.
 UNEVEN_SPACE = (
     r" ([\x00-\x20\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
@@ -63,6 +68,8 @@ class Encoder:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = "|".join(re.escape(t) for t in added)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
         self.characters = _Characters(self.tokenizer)
         self.model = self.tokenizer.model
         self.plain = [self._plain(p) for p in PROBE] == [self._slow([p])[0] for p in PROBE]
@@ -70,11 +77,30 @@ class Encoder:
     def _slow(self, pieces: list[str]) -> list[bytes]:
         return [array("I", code.ids).tobytes() for code in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
-    def _merged(self, word: str) -> bytes:
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        if self.held > CACHED_BYTES // 2:
+            # Words not used since the last time are forgotten.
+            self.words, self.older, self.held = {}, self.words, 0
+        self.words[word] = ids
+        self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
+        return ids
+
+    def _known(self, word: str) -> bytes | None:
         ids = self.words.get(word)
         if ids is None:
-            ids = self.words[word] = array(
-                "I", [t.id for t in self.model.tokenize(word.translate(self.characters))]).tobytes()
+            ids = self.older.get(word)
+            if ids is not None:
+                self._keep(word, ids)
+        return ids
+
+    def forget(self) -> None:
+        """Free the cached words."""
+        self.words, self.older, self.held = {}, {}, 0
+
+    def _merged(self, word: str) -> bytes:
+        ids = self._known(word)
+        if ids is None:
+            ids = self._keep(word, array("I", [t.id for t in self.model.tokenize(word.translate(self.characters))]).tobytes())
         return ids
 
     def _plain(self, piece: str) -> bytes | None:
@@ -86,14 +112,14 @@ class Encoder:
 
     def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of the pieces and the number of ids of each."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
         found = [self._plain(p) for p in pieces] if self.plain else [None] * len(pieces)
         rest = [i for i, ids in enumerate(found) if ids is None]
-        new = [pieces[i] for i in rest if pieces[i] not in self.words]
-        self.words.update(zip(new, self._slow(new)))
+        other = {pieces[i]: self._known(pieces[i]) for i in rest}
+        new = [piece for piece, ids in other.items() if ids is None]
+        for piece, ids in zip(new, self._slow(new)):
+            other[piece] = self._keep(piece, ids)
         for i in rest:
-            found[i] = self.words[pieces[i]]
+            found[i] = other[pieces[i]]
         return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def _whole(self, text: str) -> np.ndarray:
@@ -135,7 +161,14 @@ class Encoder:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of a tokenizer file, loaded once in each worker."""
-    return Encoder(path)
+_loaded = lru_cache(maxsize=2)(Encoder)
+
+
+@contextmanager
+def encoder(path: str) -> Iterator[Encoder]:
+    """The encoder of a tokenizer file, loaded once in each worker; its cached words are freed after use."""
+    encode = _loaded(path)
+    try:
+        yield encode
+    finally:
+        encode.forget()

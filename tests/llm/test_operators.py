@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 import zipfile
 import zlib
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staffbook.llm import (
     automata, components, decontaminate, packing, quality, repeats, revisions, secrets, simhash, suffixes, token_files,
-    toxicity, web_archive,
+    tokens, toxicity, web_archive,
 )
 from staffbook.llm.tokens import Encoder
 
@@ -141,6 +142,25 @@ def test_every_candidate_is_scored(spark):
     assert [found[i].text for i in (450, 451)] == texts[450:]
 
 
+def test_dotted_and_numeric_credentials_are_found_whole(spark):
+    # Keys made up for the test.
+    draw = random.Random(8)
+
+    def key(*sizes):
+        return ".".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=n)) for n in sizes)
+
+    plain = "under the standing order of 2023 the annual report on page 1024 and 4711 other copies in this region then end"
+    texts = [f"token: {key(8, 30, 8)} {plain}" for _ in range(300)] + [f"see {key(8, 30, 8)}. Then" for _ in range(100)]
+    ordinary = ["see annual.report.pages", "see www.international-characteristics.org", "end.Understanding.Then", "call 004930123456"]
+    df = spark.createDataFrame(list(enumerate(texts + ordinary)), "doc_id int, text string")
+    found = rows(secrets.redact(df, secrets.learn_formats(df)))
+    assert sum(found[i].text == "see [removed]. Then" for i in range(300, 400)) >= 95
+    assert [found[400 + i].text for i in range(4)] == ordinary
+    numbers = [f"token={draw.randrange(10**15, 10**16)} {plain}" for _ in range(300)] + ["see 4929123456781234 here"]
+    df = spark.createDataFrame(list(enumerate(numbers)), "doc_id int, text string")
+    assert rows(secrets.redact(df, secrets.learn_formats(df)))[300].text == "see [removed] here"
+
+
 def test_formats_are_learned_from_few_examples(spark):
     # Keys made up for the test.
     texts = [f"token=Kx{t[:22].upper()}" for t in TOKENS[:5]] + [f"see Kx{t[:22].upper()} here" for t in TOKENS[5:25]]
@@ -183,6 +203,15 @@ def test_encoder_equals_the_tokenizer(tokenizer_dir, name):
         assert ids[a:b].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_frees_its_words(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 100_000)
+    with tokens.encoder(f"{tokenizer_dir}/byte_bpe_50k.json") as encode:
+        for start in range(0, 50_000, 500):
+            encode.encode(pa.array([" ".join(f"word{n}" for n in range(start, start + 500))]))
+            assert sum(sys.getsizeof(w) + sys.getsizeof(i) for w, i in (encode.words | encode.older).items()) < 150_000
+    assert not encode.words and not encode.older
+
+
 def test_token_files_hold_every_document(odd_documents, tokenizer_dir, tmp_path):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     found = rows(token_files.read_token_files(token_files.write_token_files(odd_documents, path, str(tmp_path / "t"), 2)))
