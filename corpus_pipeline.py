@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffbook.llm import decontaminate, packing, quality, queries, secrets, simhash
 from staffbook.llm.batches import read_table
-from staffbook.llm.store import fresh_folder
+from staffbook.llm.store import fresh_folder, remove_folder
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality classifier does not reject; all of them if the labels are too few to fit one."""
+    """Keep documents that the quality classifier does not reject; all of them if the labels are all of one kind."""
     model = quality.fit_quality(queries.fit_sample(docs, sf_dir, "quality", 5, 0))
     if not model.fitted:
         return docs
@@ -73,10 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over the documents below ``sf_dir`` and return the last one's result."""
+    """Run all stages over the documents below ``sf_dir`` and return the last one's result.
+
+    What a stage wrote is removed once the next one has written its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = fresh_folder(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(f"{folder}/{number - 1}")
     return docs
