@@ -66,7 +66,7 @@ class Words:
 
     def __init__(self, examples: list[str]):
         # Numbers are ordinary text, even if the sample has none.
-        self.pairs: Counter[str] = Counter({"00": 32})
+        self.pairs: Counter[str] = Counter({" 0": 100, "00": 1000})
         self.changes: Counter[bool] = Counter()
         for text in examples:
             self.pairs.update(self._pairs(text))
