@@ -34,7 +34,7 @@ from staffbook.sources.schemas import (
     PAYROLL_COLUMNS,
     SCHEMAS,
 )
-from staffbook.sources.sinks import append_batch, exists, read_batches, replace
+from staffbook.sources.sinks import append_batch, read_batches, replace, reserve_ids
 from staffbook.sources.tables import Db
 from staffbook.sources.workspace import job_dir
 from staffbook.streaming import maintain
@@ -333,24 +333,20 @@ def batched_table(spark: SparkSession, root: str, table: str, exclude: str | Non
     return base if extra is None else base.unionByName(extra.select(*base.columns))
 
 
-def keyed_after(spark: SparkSession, root: str, table: str, batch: str, out_dir: str | None = None) -> DataFrame:
-    """The rows that a batch's ids follow: the table and all other batches.
+def append_to(spark: SparkSession, root: str, table: str, rows: DataFrame, batch: str,
+              out_dir: str | None = None) -> DataFrame:
+    """Append ``rows`` to a table as the named batch; a rerun replaces the batch.
 
-    For a batch that is already there, only rows before its first id count, so
-    a rerun gives the same ids again whatever was appended since.
+    ``rows`` are numbered after the ids that were there when they were made. If
+    another batch has taken these ids since, they move on as a block; the batch
+    keeps its ids when it is written again.
     """
-    others = batched_table(spark, root, table, batch, out_dir)
     folder = job_dir(spark, root, f"tables/{table}", out_dir)
-    if not exists(spark, f"{folder}/batch={batch}/_SUCCESS"):
-        return others
-    first = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/batch={batch}").agg(F.min("id")).first()[0]
-    return others if first is None else others.filter(F.col("id") < first)
-
-
-def append_to(spark: SparkSession, root: str, table: str, rows: DataFrame, batch: str,
-              out_dir: str | None = None) -> DataFrame:
-    """Append ``rows`` to a table as the named batch; a rerun replaces the batch."""
-    return append_batch(rows, job_dir(spark, root, f"tables/{table}", out_dir), batch)
+    first, last = rows.agg(F.min("id"), F.max("id")).first()
+    if first is not None:
+        start = reserve_ids(spark, folder, batch, first - 1, last - first + 1)
+        rows = rows.withColumn("id", F.col("id") + F.lit(start - first))
+    return append_batch(rows, folder, batch)
 
 
 def hr_expand_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -387,7 +383,7 @@ def hr_dismiss_cohort(spark: SparkSession, root: str, out_dir: str | None = None
     db = Db(spark, root)
     batch = f"cohort-{COHORT['position_id']}-{COHORT['dismiss_date']}"
     out_dir = out_dir or job_dir(spark, root, "hr_dismiss_cohort")
-    rows = hr.dismiss_cohort(db.employees, keyed_after(spark, root, "dismissals", batch, out_dir), **COHORT)
+    rows = hr.dismiss_cohort(db.employees, batched_table(spark, root, "dismissals", batch, out_dir), **COHORT)
     return append_to(spark, root, "dismissals", rows, batch, out_dir)
 
 
@@ -441,7 +437,7 @@ def post_batch(spark: SparkSession, root: str, batch: DataFrame, name: str, out_
     """
     db = Db(spark, root)
     try:
-        rows = payroll.post_payments(keyed_after(spark, root, "payroll", name, out_dir), batch, db.employees, db.bonus_types)
+        rows = payroll.post_payments(batched_table(spark, root, "payroll", name, out_dir), batch, db.employees, db.bonus_types)
     except payroll.RejectedRun:
         return payroll.empty_run(spark, with_id=True)
     return append_to(spark, root, "payroll", rows, name, out_dir)
@@ -454,7 +450,7 @@ def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None =
     name = "close-" + "-".join(d.isoformat() for d in dates)
     out_dir = out_dir or job_dir(spark, root, "monthly_payroll_close")
     try:
-        rows = payroll.monthly_close(db.employees, db.pay_calendar, keyed_after(spark, root, "payroll", name, out_dir))
+        rows = payroll.monthly_close(db.employees, db.pay_calendar, batched_table(spark, root, "payroll", name, out_dir))
     except payroll.RejectedRun:
         return payroll.empty_run(spark, with_id=True)
     return append_to(spark, root, "payroll", rows, name, out_dir)
@@ -472,8 +468,7 @@ def write_split(spark: SparkSession, root: str, job: str, validated: DataFrame,
     rewrites it instead of adding rows twice.
     """
     path = job_dir(spark, root, job, out_dir)
-    validated.write.mode("overwrite").partitionBy("accepted").parquet(path)
-    stored = spark.read.schema(validated.schema).parquet(path)
+    stored = replace(validated, path, ["accepted"])
     return stored.filter(F.col("accepted")).select(*columns)
 
 
@@ -659,7 +654,7 @@ def payroll_around_indexation(spark: SparkSession, root: str, out_dir: str | Non
     one_off = spark.createDataFrame([ONE_OFF_BONUS], columns)
     overrides = spark.createDataFrame(
         [(e, Decimal(s)) for e, s in INDEX_OVERRIDES], "employee_id bigint, salary decimal(18,2)")
-    ledger = keyed_after(spark, root, "payroll", name, out_dir)
+    ledger = batched_table(spark, root, "payroll", name, out_dir)
     try:
         payments, staff, versions = roll_forward.around_indexation(db, ledger, one_off, overrides, RAISE_DATE)
     except payroll.RejectedRun:

@@ -156,7 +156,7 @@ def ingest_ledger(spark: SparkSession, base_root: str, feed_dir: str, out_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = ingest.validate_payroll(batch, db.employees, db.bonus_types)
-        rows.write.mode("overwrite").partitionBy("accepted").parquet(posixpath.join(clean, f"batch={batch_id}"))
+        replace(rows, posixpath.join(clean, f"batch={batch_id}"), ["accepted"])
 
     stream = read_feed(spark, feed_dir, "payroll", file_glob, max_files_per_trigger).dropDuplicates(["id"])
     _run(stream, handle, posixpath.join(out_dir, "_checkpoints", "ledger"))
