@@ -7,10 +7,15 @@ DataFrame reads the written table, so callers see exactly what was stored.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from staffbook.operators.ranking import assign_keys
 
 from staffbook.plans import (
     analytics,
@@ -456,6 +461,54 @@ def monthly_payroll_close(spark: SparkSession, root: str, out_dir: str | None =
     return append_to(spark, root, "payroll", rows, name, out_dir)
 
 
+# The months whose pay is worked out again after late salary changes, and the day on which the rest is paid.
+BACK_PAY = dict(first=dt.date(2025, 1, 5), last=dt.date(2026, 7, 5), pay_on=dt.date(2026, 10, 5))
+
+
+def owed_back_pay(db: Db) -> DataFrame:
+    """Payments, still without ids, that the accepted salary changes owe for past months."""
+    changes = ingest.validate_changes(db.salary_changes, db.employees, db.positions).filter("accepted")
+    return payroll.back_pay(db.payroll, db.employees, db.salary_history, changes, **BACK_PAY)
+
+
+def back_pay_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pay what back-dated salary changes still owe, appended to the ledger (restart-safe)."""
+    name = f"back-pay-{BACK_PAY['pay_on'].isoformat()}"
+    out_dir = out_dir or job_dir(spark, root, "back_pay_run")
+    last = batched_table(spark, root, "payroll", name, out_dir).agg(F.max("id")).first()[0] or 0
+    rows = assign_keys(owed_back_pay(Db(spark, root)), [F.asc("employee_id"), F.asc("type")], last)
+    return append_to(spark, root, "payroll", rows.select(*PAYROLL_COLUMNS), name, out_dir)
+
+
+def post_at_once(spark: SparkSession, root: str, batches: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Post several payment batches to one ledger at the same time, each by a writer of its own.
+
+    Every writer validates, numbers and appends its batch without waiting for the
+    others. A batch that is refused posts nothing and holds back no other. Returns
+    the payments as the ledger has them, with the ``batch`` they came in.
+    """
+    with ThreadPoolExecutor(max(1, len(batches))) as offices:
+        posted = offices.map(lambda item: post_batch(spark, root, item[1], item[0], out_dir), batches.items())
+        parts = [rows.select(F.lit(name).alias("batch"), *PAYROLL_COLUMNS) for name, rows in zip(batches, posted)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+LEDGER_WITH_POSITION = StructType([*SCHEMAS["payroll"], StructField("position_id", LongType())])
+
+
+def payroll_add_position(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger with the position held on each payment's date as a new column.
+
+    It is written as the first batch of a ledger with the wider schema. Batches
+    that are appended without the column need no rewriting: they are read with
+    null in it.
+    """
+    db = Db(spark, root)
+    folder = job_dir(spark, root, "payroll_add_position", out_dir)
+    append_batch(payroll.with_position(db.payroll, db.salary_history, db.employees), folder, "ledger")
+    return read_batches(spark, folder, LEDGER_WITH_POSITION)
+
+
 # -------------------------------------------------------------- ingestion
 
 
