@@ -51,22 +51,29 @@ def payroll_monthly_by_department(db: Db) -> DataFrame:
     return out
 
 
-def approx_distinct_paid_by_month(db: Db, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct employees paid per department and month, from mergeable HLL sketches.
+def paid_sketches(db: Db, lg_entries: int = 14) -> DataFrame:
+    """A theta sketch of the employees paid per department and month.
 
-    The sketch keeps exact coupons while a group is small, so small counts are
-    exact; at ``lg_config_k = 14`` the relative standard error is about 0.8%.
+    A sketch holds up to ``2 ** lg_entries`` employees one by one, so smaller counts
+    are exact; above, the relative standard error is about 0.8 %. Copies of
+    payments change nothing about who was paid and are not looked for.
     """
-    per = _employee_month_totals(db)
+    paid = db.payroll.select("employee_id", month_start("payment_date").alias("pay_month")).distinct()
     depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
-    sketches = per.join(depts, "employee_id").groupBy("department_name", "pay_month").agg(
-        F.hll_sketch_agg("employee_id", lg_config_k).alias("sketch")
-    )
-    return sketches.select(
-        "department_name",
-        "pay_month",
-        F.hll_sketch_estimate("sketch").cast("double").alias("employees_paid"),
-    )
+    return paid.join(depts, "employee_id").groupBy("department_name", "pay_month").agg(
+        F.theta_sketch_agg("employee_id", lg_entries).alias("sketch"))
+
+
+def distinct_paid(sketches: DataFrame, *by: str, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct employees for each group of ``by``, merged from finer sketches."""
+    merged = sketches.groupBy(*by).agg(F.theta_union_agg("sketch", lg_entries).alias("sketch"))
+    return merged.select(*by, F.theta_sketch_estimate("sketch").cast("double").alias("employees_paid"))
+
+
+def approx_distinct_paid_by_month(db: Db) -> DataFrame:
+    """Estimated distinct employees paid per department and month."""
+    return paid_sketches(db).select(
+        "department_name", "pay_month", F.theta_sketch_estimate("sketch").cast("double").alias("employees_paid"))
 
 
 def employee_monthly_pay(db: Db) -> DataFrame:

@@ -32,6 +32,7 @@ from staffbook.plans import (
     reports,
     roll_forward,
 )
+from staffbook.sources.ledger import Ledger
 from staffbook.sources.schemas import (
     CHANGE_COLUMNS,
     DISMISSAL_COLUMNS,
@@ -493,6 +494,13 @@ def post_at_once(spark: SparkSession, root: str, batches: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
+def payroll_month_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger stored by month, and the totals per employee and month that are kept with it."""
+    ledger = Ledger(spark, job_dir(spark, root, "payroll_month_totals", out_dir))
+    ledger.append(Db(spark, root).payroll, "extract")
+    return ledger.monthly_pay()
+
+
 LEDGER_WITH_POSITION = StructType([*SCHEMAS["payroll"], StructField("position_id", LongType())])
 
 

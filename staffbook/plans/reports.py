@@ -48,17 +48,20 @@ DEPT_COLUMNS = ["department_name", "staff_count", "total", "qoq_rate", "avg_mont
 def overview(db: Db) -> DataFrame:
     """One row: active and dismissed headcount, payments, first and last payment date.
 
-    The ledger is read once: copies share their date, so the first and last
-    dates over distinct payments equal those over all rows.
+    The ledger is read once, or not at all where the data set has monthly totals.
     """
     heads = db.employees.agg(
         F.count_if(F.col("dismiss_date").isNull()).alias("active_count"),
         F.count("dismiss_date").alias("dismissed_count"),
     )
-    pays = distinct_payments(db.payroll.select("id", "payment_date")).agg(
-        F.count(F.lit(1)).alias("payment_count"),
-        F.min("payment_date").alias("first_payment_date"),
-        F.max("payment_date").alias("last_payment_date"),
+    monthly = db.given("monthly_pay")
+    if monthly is None:
+        monthly = distinct_payments(db.payroll.select("id", "payment_date")).select(
+            F.lit(1).alias("payments"), F.col("payment_date").alias("first_date"), F.col("payment_date").alias("last_date"))
+    pays = monthly.agg(
+        F.coalesce(F.sum("payments"), F.lit(0)).alias("payment_count"),
+        F.min("first_date").alias("first_payment_date"),
+        F.max("last_date").alias("last_payment_date"),
     )
     one = F.lit(1).alias("_k")
     # Both sides are single-row aggregates.
@@ -93,20 +96,29 @@ def latest_dismissals(db: Db, n: int = 5) -> DataFrame:
 # ------------------------------------------------------ department payroll
 
 
-def _employee_period_totals(payments: DataFrame, period: Column, keep: Column | None = None) -> DataFrame:
-    """Exact sum per (employee, period) over distinct payments; NULL amounts add nothing."""
-    p = payments.select("id", "employee_id", "amount", "payment_date")
+def _employee_period_totals(db: Db, period: Column, keep: Column | None = None) -> DataFrame:
+    """Exact sum per (employee, period) over distinct payments; NULL amounts add nothing.
+
+    Where the data set has monthly totals they are added up instead, so periods
+    and ``keep`` must then follow months.
+    """
+    monthly = db.given("monthly_pay")
+    if monthly is not None:
+        p = monthly.select("employee_id", F.col("total").alias("amount"), F.col("pay_month").alias("payment_date"))
+    else:
+        p = db.payroll.select("id", "employee_id", "amount", "payment_date")
     if keep is not None:
         # Copies are exact, so filtering before collapsing them is the same and
         # lets the date range reach the Parquet scan.
         p = p.filter(keep)
-    p = distinct_payments(p)
+    if monthly is None:
+        p = distinct_payments(p)
     return p.groupBy("employee_id", period.alias("period")).agg(F.sum("amount").alias("t"))
 
 
 def department_period_totals(db: Db, period: Column, keep: Column | None = None) -> DataFrame:
     """``department_name, period, staff_count, T`` over payments with a known department."""
-    per_emp = _employee_period_totals(db.payroll, period, keep)
+    per_emp = _employee_period_totals(db, period, keep)
     depts = employee_departments(db.employees, db.positions, db.departments, how="inner")
     joined = per_emp.join(depts, "employee_id")
     return joined.groupBy("department_name", "period").agg(
@@ -302,7 +314,7 @@ def employee_pay(
     ``staffbook.operators.ranking``). The department share divides by a
     per-department sum that is joined back, not by an unpartitioned window.
     """
-    per = _employee_period_totals(db.payroll, period_label("payment_date", periods))
+    per = _employee_period_totals(db, period_label("payment_date", periods))
     w = Window.partitionBy("employee_id").orderBy(period_ordinal("period", periods))
     per = per.withColumn("_prev_period", F.lag("period").over(w)).withColumn("prev", F.lag("t").over(w))
     if baseline == "previous_period":

@@ -1,4 +1,4 @@
-"""Table loaders and inline-row sources.
+"""Table loaders.
 
 ``load`` scans one table under its declared schema, so Parquet column pruning
 and predicate pushdown apply and no schema is inferred. ``Db`` bundles the
@@ -8,10 +8,8 @@ tables of one data set and loads each lazily on first use.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from staffbook.sources.schemas import SCHEMAS
 
@@ -26,21 +24,12 @@ def load(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def load_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Scan a table stored at an explicit path with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
-
-
-def rows(spark: SparkSession, schema: T.StructType, data: Iterable[tuple]) -> DataFrame:
-    """Inline rows (rules, overrides, small parameter tables) under a schema."""
-    return spark.createDataFrame(list(data), schema=schema)
-
-
 class Db:
     """The tables of one HR data set, loaded lazily from ``root``.
 
     Tables may be replaced (``db.with_table``) to run a job against a changed
-    snapshot, for example after a salary change batch.
+    snapshot, and derived ones added for jobs that can use them: ``monthly_pay``
+    (``staffbook.sources.ledger``) saves reports from reading the ledger.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
@@ -58,6 +47,10 @@ class Db:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def given(self, name: str) -> DataFrame | None:
+        """A derived table, or None if the data set has none of that name."""
+        return self._cache.get(name)
+
     def with_table(self, name: str, df: DataFrame) -> "Db":
         merged = dict(self._cache)
         merged[name] = df
