@@ -118,9 +118,9 @@ def reserve_ids(spark: SparkSession, table_dir: str, batch: str, after: int, num
             return first
 
 
-def append_batch(df: DataFrame, table_dir: str, batch: str) -> DataFrame:
+def append_batch(df: DataFrame, table_dir: str, batch: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``df`` to a batched table as batch ``batch``; a rerun replaces the batch."""
-    return replace(df, posixpath.join(table_dir, f"batch={batch}"))
+    return replace(df, posixpath.join(table_dir, f"batch={batch}"), partition_by)
 
 
 def committed_batches(spark: SparkSession, table_dir: str, exclude: str | None = None) -> list[str]:
@@ -135,6 +135,27 @@ def committed_batches(spark: SparkSession, table_dir: str, exclude: str | None =
     return out
 
 
+def newest_parts(spark: SparkSession, table_dir: str, before: str | None = None) -> dict[str, str]:
+    """The newest folder of each partition of a table whose batches rewrite only some of them.
+
+    Batches (``batch=<name>``) follow each other by name. With ``before``, only
+    those before that name count.
+    """
+    newest: dict[str, str] = {}
+    for path in committed_batches(spark, table_dir):
+        if before is None or posixpath.basename(path) < f"batch={before}":
+            newest |= {name: posixpath.join(path, name) for name in list_names(spark, path) if "=" in name[1:] and name[0] != "."}
+    return newest
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema, before: str | None = None) -> DataFrame | None:
+    """The newest state of a table whose batches rewrite only some of its partitions, or None."""
+    parts = newest_parts(spark, table_dir, before)
+    if not parts:
+        return None
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*parts.values()).drop("batch")
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema, exclude: str | None = None) -> DataFrame | None:
     """All complete batches appended to ``table_dir`` (optionally leaving one out), or None."""
     paths = committed_batches(spark, table_dir, exclude)

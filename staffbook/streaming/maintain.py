@@ -3,21 +3,22 @@
 Feeds are read as file streams under their declared schemas. Each micro-batch
 is handled by ``foreachBatch``:
 
-* salary history and employee dismissal dates keep their state in the output
-  table itself: batch ``n`` reads the snapshot of batch ``n - 1`` (or the base
-  table), applies its rows and writes snapshot ``n``. The first history
-  snapshot normalises every employee; later batches regroup only the
-  employees whose changes they carry. A batch that is run again
-  after a failure rewrites the same snapshot from the same input, so
-  ``foreachBatch``'s at-least-once delivery yields exactly-once results;
+* salary history keeps its state in the output table itself, split into buckets of
+  employees. Batch ``n`` reads the buckets that its changes touch, applies them
+  and writes these buckets anew; the newest folder of every bucket is the
+  snapshot. A batch that is run again after a failure starts from the batches
+  before it, so ``foreachBatch``'s at-least-once delivery yields exactly-once
+  results;
+* dismissals are a streaming aggregation in update mode: its state holds each
+  employee's latest log entry, and a batch writes only the entries that changed;
 * the ledger streams drop redelivered payment ids with ``dropDuplicates`` on
   the id, whose seen-id state lives in the query's checkpoint; totals are a
   streaming aggregation in complete mode, published as one small snapshot per
   batch. Without a watermark no row is ever dropped as late.
 
 Progress (processed files, batch ids, state) lives in the checkpoint folder,
-so a restarted query resumes where it stopped. For large id state, configure
-the RocksDB state store provider on the session.
+so a restarted query resumes where it stopped. State is kept in RocksDB unless the
+session names another store, so seen ids need not fit in memory.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from staffbook.functions.dates import month_start
 from staffbook.plans import history, hr, ingest
 from staffbook.sources.schemas import SCHEMAS
-from staffbook.sources.sinks import committed_batches, exists, list_names, replace
+from staffbook.sources.sinks import append_batch, committed_batches, read_batches, read_parts
 from staffbook.sources.tables import Db
 
 
@@ -46,31 +47,47 @@ def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
-def _snapshots(spark: SparkSession, folder: str) -> list[int]:
-    out = []
-    for name in list_names(spark, folder):
-        if name.startswith("batch=") and exists(spark, posixpath.join(folder, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def latest_snapshot(spark: SparkSession, folder: str, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot in ``folder`` (optionally older than batch ``before``)."""
-    ids = [i for i in _snapshots(spark, folder) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema(SCHEMAS[table]).parquet(posixpath.join(folder, f"batch={ids[-1]}"))
+def batch_name(batch_id: int) -> str:
+    """A name for a micro-batch's folder that sorts by its number."""
+    return f"{batch_id:012d}"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (
+    """Handle everything that has arrived, batch by batch.
+
+    A batch of rows is kept while it is handled, since handlers read it several
+    times; aggregates are only written.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if mode != "append":
+            return handler(batch, batch_id)
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    chosen = STATE_STORE in {row["key"] for row in spark.sql("SET").collect()}
+    if not chosen:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+        query.awaitTermination()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE)
     if query.exception() is not None:
         raise query.exception()
 
@@ -79,65 +96,62 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
 
 
 def maintain_history(spark: SparkSession, base_root: str, feed_dir: str, out_dir: str,
-                     file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                     buckets: int = 64) -> DataFrame:
     """Keep salary history current from the change feed; returns the newest history snapshot.
 
     ``base_root`` holds the starting history and the employees; changes arrive
-    as files in ``feed_dir``. Snapshots go to ``<out_dir>/salary_history``.
+    as files in ``feed_dir``. The history goes to ``<out_dir>/salary_history`` in
+    ``buckets`` parts by employee; the first batch writes all of them.
     """
     db = Db(spark, base_root)
-    snaps = posixpath.join(out_dir, "salary_history")
+    folder = posixpath.join(out_dir, "salary_history")
+    stored = T.StructType([*SCHEMAS["salary_history"], T.StructField("bucket", T.IntegerType())])
+    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_snapshot(spark, snaps, "salary_history", before=batch_id)
+        name = batch_name(batch_id)
+        before = read_parts(spark, folder, stored, name)
         changes = history.applicable_changes(batch, db.employees)
-        if prev is None:
+        if before is None:
             # The first snapshot normalises every employee's intervals.
             new = history.apply_changes(db.salary_history, changes)
         else:
-            new = history.apply_changes_to_touched(prev, changes)
-        replace(new, posixpath.join(snaps, f"batch={batch_id}"))
+            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
+            last = before.agg(F.max("id")).first()[0] or 0
+            new = history.apply_changes(before.filter(F.col("bucket").isin(touched)), changes, last)
+        append_batch(new.withColumn("bucket", bucket), folder, name, ["bucket"])
 
     _run(read_feed(spark, feed_dir, "salary_changes", file_glob, max_files_per_trigger), handle,
          posixpath.join(out_dir, "_checkpoints", "salary_history"))
-    last = latest_snapshot(spark, snaps, "salary_history")
-    return last if last is not None else db.salary_history
+    newest = read_parts(spark, folder, stored)
+    return db.salary_history if newest is None else newest.drop("bucket")
 
 
 # -------------------------------------------------------------- dismissals
 
-_STATE_SCHEMA = "employee_id bigint, dismiss_date date, log_id bigint"
-
 
 def maintain_dismissals(spark: SparkSession, base_root: str, feed_dir: str, out_dir: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep employees' dismissal dates current from the dismissal log; returns ``id, dismiss_date``.
 
-    The state table (``employee_id, dismiss_date, log_id``) keeps, per employee,
-    the log entry with the highest id seen so far, so entries may arrive in any
-    batch order.
+    Entries may arrive in any order: the one with the highest id counts. Each
+    batch appends the entries that have become an employee's latest to
+    ``<out_dir>/dismissals``; they are put onto the employees when these are read.
     """
     db = Db(spark, base_root)
-    states = posixpath.join(out_dir, "dismissal_state")
-    snaps = posixpath.join(out_dir, "employees")
+    folder = posixpath.join(out_dir, "dismissals")
+    entry = "id bigint, employee_id bigint, dismiss_date date"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ids = [i for i in _snapshots(spark, states) if i < batch_id]
-        fresh = hr.latest_logged_dismissal(db.employees, batch)
-        if ids:
-            prev = spark.read.schema(_STATE_SCHEMA).parquet(posixpath.join(states, f"batch={ids[-1]}"))
-            both = prev.unionByName(fresh)
-            fresh = both.groupBy("employee_id").agg(F.max_by(F.struct("dismiss_date", "log_id"), "log_id").alias("_e")).select(
-                "employee_id", "_e.dismiss_date", "_e.log_id"
-            )
-        state = replace(fresh, posixpath.join(states, f"batch={batch_id}"))
-        as_log = state.select(F.col("log_id").alias("id"), "employee_id", "dismiss_date")
-        replace(hr.apply_dismissals(db.employees, as_log), posixpath.join(snaps, f"batch={batch_id}"))
-
-    _run(read_feed(spark, feed_dir, "dismissals", file_glob, max_files_per_trigger), handle,
-         posixpath.join(out_dir, "_checkpoints", "dismissals"))
-    last = latest_snapshot(spark, snaps, "employees")
-    return (last if last is not None else db.employees).select("id", "dismiss_date")
+        append_batch(batch.select("_last.id", "employee_id", "_last.dismiss_date"), folder, batch_name(batch_id))
+
+    latest = read_feed(spark, feed_dir, "dismissals", file_glob, max_files_per_trigger).groupBy("employee_id").agg(
+        F.max(F.struct("id", "dismiss_date")).alias("_last"))
+    _run(latest, handle, posixpath.join(out_dir, "_checkpoints", "dismissals"), mode="update")
+    changed = read_batches(spark, folder, entry)
+    staff = db.employees if changed is None else hr.apply_dismissals(db.employees, changed)
+    return staff.select("id", "dismiss_date")
 
 
 # ------------------------------------------------------------------ ledger
@@ -156,7 +170,7 @@ def ingest_ledger(spark: SparkSession, base_root: str, feed_dir: str, out_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = ingest.validate_payroll(batch, db.employees, db.bonus_types)
-        replace(rows, posixpath.join(clean, f"batch={batch_id}"), ["accepted"])
+        append_batch(rows, clean, batch_name(batch_id), ["accepted"])
 
     stream = read_feed(spark, feed_dir, "payroll", file_glob, max_files_per_trigger).dropDuplicates(["id"])
     _run(stream, handle, posixpath.join(out_dir, "_checkpoints", "ledger"))
@@ -177,7 +191,7 @@ def monthly_totals(spark: SparkSession, feed_dir: str, out_dir: str,
     totals = posixpath.join(out_dir, "totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace(batch, posixpath.join(totals, f"batch={batch_id}"))
+        append_batch(batch, totals, batch_name(batch_id))
 
     stream = (
         read_feed(spark, feed_dir, "payroll", file_glob, max_files_per_trigger)
@@ -186,8 +200,8 @@ def monthly_totals(spark: SparkSession, feed_dir: str, out_dir: str,
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("total"))
     )
     _run(stream, handle, posixpath.join(out_dir, "_checkpoints", "monthly_totals"), mode="complete")
-    ids = _snapshots(spark, totals)
     schema = "pay_month date, payments bigint, total decimal(38,2)"
-    if not ids:
+    published = committed_batches(spark, totals)
+    if not published:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(posixpath.join(totals, f"batch={ids[-1]}"))
+    return spark.read.schema(schema).parquet(published[-1])

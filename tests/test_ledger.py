@@ -27,7 +27,7 @@ def test_batches_touch_only_their_months(spark, odd_dir, out_dir):
     for _ in range(2):
         ledger.append(late, "august")
         assert normalise(map(tuple, ledger.monthly_pay().collect())) == normalise(map(tuple, monthly_pay(payroll).collect()))
-    assert {n for n in list_names(spark, f"{out_dir}/monthly_pay/refresh=00000001-august") if "=" in n} == \
+    assert {n for n in list_names(spark, f"{out_dir}/monthly_pay/batch=00000001-august") if "=" in n} == \
         {"pay_month=2026-07-01", "pay_month=2026-08-01"}
     # What a batch no longer has leaves the totals.
     ledger.append(payroll.limit(0), "august")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches, normalise
-from staffbook.plans import jobs
+from staffbook.plans import history, jobs
+from staffbook.sources.sinks import committed_batches, list_names
 from staffbook.sources.tables import load
 from staffbook.streaming import maintain
 
@@ -56,6 +57,29 @@ def test_history_stream_in_batches_with_restart_equals_batch(spark, small_dir, o
     assert got.select("id").distinct().count() == got.count()
 
 
+def test_a_batch_for_one_employee_writes_one_bucket(spark, small_dir, out_dir):
+    feed, out = os.path.join(out_dir, "feed"), os.path.join(out_dir, "s")
+    changes = load(spark, small_dir, "salary_changes")
+    one = history.applicable_changes(changes, load(spark, small_dir, "employees")).first()["employee_id"]
+    for rows in (changes.filter(F.col("employee_id") != one), changes.filter(F.col("employee_id") == one)):
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        got = maintain.maintain_history(spark, small_dir, feed, out)
+    assert _rows(got, NO_ID) == _rows(jobs.history_apply_changes(spark, small_dir), NO_ID)
+    first, second = ([n for n in list_names(spark, f"{out}/salary_history/batch={maintain.batch_name(i)}") if "bucket=" in n] for i in (0, 1))
+    assert len(first) > 50 and len(second) == 1
+
+
+def test_a_batch_of_dismissals_writes_the_changed_employees(spark, small_dir, out_dir):
+    feed, out = os.path.join(out_dir, "log"), os.path.join(out_dir, "d")
+    log = load(spark, small_dir, "dismissals")
+    last = log.agg(F.max("id")).first()[0]
+    for rows in (log.filter(F.col("id") < last), log.filter(F.col("id") == last)):
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        got = maintain.maintain_dismissals(spark, small_dir, feed, out)
+    assert_matches(got, "stream_dismissals", small_dir)
+    assert [r["id"] for r in spark.read.parquet(committed_batches(spark, f"{out}/dismissals")[-1]).collect()] == [last]
+
+
 def test_ledger_streams_in_batches_equal_batch(spark, odd_dir, out_dir):
     feed = os.path.join(out_dir, "ledger")
     tmp, files = _split_feed(spark, odd_dir, "payroll", feed, 5)
