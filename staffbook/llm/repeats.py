@@ -2,7 +2,7 @@
 
 A byte goes if some string of ``length`` bytes that covers it also stands in a
 document with a smaller id. Strings are compared in the neighbourhood of anchors:
-of the half-length pieces in a string, the one with the smallest hash is an
+of the pieces of 40 % of its length, the one with the smallest hash is an
 anchor, so equal strings have equal anchors wherever they stand. Only anchors of
 two or more documents are looked at further. The bytes before and after them are
 sorted by suffix arrays, one in each direction, and neighbours in the arrays show
@@ -22,6 +22,8 @@ from staffbook.llm.suffixes import suffix_array
 from staffbook.llm.workers import map_arrow
 
 SCAN_BYTES = 1 << 20
+# The share of a string that an anchor takes up: shorter ones are fewer, but more texts share them by chance.
+ANCHOR_SHARE = 0.4
 BLOCK_ROWS = 20_000
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -41,7 +43,7 @@ def _reach(values: np.ndarray, width: int, pick, back: bool) -> np.ndarray:
 
 def anchors(raw: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of texts: their hashes, texts and places, and all bytes one after another."""
-    size = length // 2
+    size = int(length * ANCHOR_SHARE)
     data = np.frombuffer(b"".join(raw), np.uint8)
     sizes = np.array([len(t) for t in raw], np.int64)
     owner = np.repeat(np.arange(len(raw)), sizes)
@@ -113,7 +115,7 @@ def repeated_runs(anchor: np.ndarray, ids: np.ndarray, before: np.ndarray, after
     """Byte ranges covered by strings that a smaller id has around the same anchor: rows, starts and ends from the anchor.
 
     ``before`` holds the bytes before each anchor, nearest first, and ``after``
-    those behind its ``length // 2`` bytes; ``n_before`` and ``n_after`` say how
+    those behind the anchor itself; ``n_before`` and ``n_after`` say how
     many of them belong to the text.
     """
     width = before.shape[1]
@@ -156,7 +158,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
     on what is left of them. Repeats within one document stay. Of rows that
     repeat an id, the one with the greatest text counts; rows without an id are left out.
     """
-    size = length // 2
+    size = int(length * ANCHOR_SHARE)
     width = length - size
     known = unique_texts(documents, key, text)
 
