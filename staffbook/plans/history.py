@@ -23,7 +23,6 @@ from staffbook.functions.dates import as_date
 from staffbook.functions.money import growth2
 from staffbook.operators.dedupe import distinct_changes
 from staffbook.operators.intervals import covers
-from staffbook.operators.lookup import broadcast_if_few
 from staffbook.operators.ranking import assign_keys
 from staffbook.operators.sequence import with_neighbours
 from staffbook.sources.schemas import HISTORY_COLUMNS, PERCENT_HISTORY
@@ -128,20 +127,6 @@ def apply_changes(history: DataFrame, changes: DataFrame, max_id: int | None = N
     return out.select(*HISTORY_COLUMNS)
 
 
-def apply_changes_to_touched(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """``apply_changes`` restricted to the employees that ``changes`` touch.
-
-    For a history that is already normalised (every employee's ``date_to``
-    follows from the next version), the others are unchanged, so only the
-    touched employees are regrouped; the rest pass through untouched.
-    """
-    max_id = history.agg(F.max("id")).first()[0] or 0
-    touched = broadcast_if_few(changes.select("employee_id").distinct())
-    kept = history.join(touched, "employee_id", "left_anti")
-    redone = apply_changes(history.join(touched, "employee_id", "left_semi"), changes, max_id)
-    return kept.select(*HISTORY_COLUMNS).unionByName(redone)
-
-
 def open_version_problems(history: DataFrame) -> DataFrame:
     """Employees without exactly one open version, or with overlapping versions (must be empty)."""
     flagged = with_neighbours(history, "employee_id", ["date_from", "id"], ["date_from"])
