@@ -118,7 +118,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, max_id: int | None = N
     kept = both.groupBy("employee_id", "date_from").agg(F.max_by(value, rank).alias("_v")).select(
         "employee_id", "date_from", "_v.*"
     )
-    out = with_neighbours(kept, "employee_id", ["date_from"], ["date_from"])
+    out = with_neighbours(kept, "employee_id", ["date_from"], ["date_from"], sized_by=both.select("employee_id"))
     out = out.withColumn("date_to", F.date_sub(F.col("next_date_from"), 1))
     if min_seq is not None:
         out = out.withColumn(
@@ -207,14 +207,17 @@ def raise_summary(history: DataFrame) -> DataFrame:
     return per.withColumn("growth", growth2("current_salary", "first_salary"))
 
 
-def change_audit(history: DataFrame, changes: DataFrame, approvals: DataFrame) -> DataFrame:
+def change_audit(history: DataFrame, changes: DataFrame, approvals: DataFrame,
+                 sized_by: DataFrame | None = None) -> DataFrame:
     """The change behind every version that came from one: what it opened and closed, how late, who approved it.
 
     ``history`` is the history after the changes were applied; changes that
     another one of the same day overruled have no version and don't appear.
+    ``sized_by`` holds the ``employee_id`` of every row it was made from
+    (``operators.sequence``), so that the merge is not computed only to be counted.
     """
     carried = ["date_from", "seq", "salary"]
-    opened = with_neighbours(history, "employee_id", ["date_from"], carried)
+    opened = with_neighbours(history, "employee_id", ["date_from"], carried, sized_by=sized_by)
     change = distinct_changes(changes).select(
         "seq", "employee_id", F.col("effective_date").alias("date_from"), F.to_date("recorded_at").alias("recorded"))
     found = opened.join(change, ["seq", "employee_id", "date_from"])

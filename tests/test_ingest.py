@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
-from staffbook.plans import history, jobs
+from staffbook.plans import history, ingest, jobs
 from staffbook.sources.sinks import list_names
+from staffbook.sources.tables import Db
 
 NO_ID = ["employee_id", "salary", "bonus_percent", "date_from", "date_to", "position_id", "seq"]
 CASES = [
@@ -90,3 +91,14 @@ def test_planted_employee_rows(spark):
     assert out[2] == ["email_duplicate"]
     assert out[4] == ["email_duplicate"]
     assert out[5] == ["first_name_length", "manager_unknown", "position_unknown"]
+
+
+def test_copies_are_collapsed_only_when_the_rows_are_written(spark, small_dir, monkeypatch):
+    refuse = F.raise_error(F.lit("collapsed")).isNull()
+    monkeypatch.setattr(ingest, "distinct_by", lambda df, *keys: df.dropDuplicates(list(keys)).filter(refuse))
+    db = Db(spark, small_dir)
+    ledger = ingest.validate_payroll(db.payroll, db.employees, db.bonus_types)
+    feed = ingest.validate_changes(db.salary_changes, db.employees, db.positions)
+    for rows in (ledger, feed):
+        with pytest.raises(Exception, match="collapsed"):
+            rows.collect()
