@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.money import floor_div
+from staffbook.operators.lookup import broadcast_if_few
 from staffbook.sources.workspace import shared_dir
 
 
@@ -98,3 +99,18 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
     within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     out = tagged.join(F.broadcast(table), "_pid").withColumn(out_col, F.col("_off") + F.sum(weight).over(within))
     return out.drop("_pid", "_mid", "_off")
+
+
+def lower_median(df: DataFrame, keys: list[str], value: str, out_col: str) -> DataFrame:
+    """``keys, out_col``: each group's ceil(n/2)-th smallest ``value``; keys and values are never NULL.
+
+    Rows are counted per distinct value. A running total over one global sort of
+    these counts finds the first value that reaches half of its group, so no
+    group is sorted in one task.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    run = running_total(counts, [F.asc(c) for c in (*keys, value)], "_cnt", "_cum")
+    per = broadcast_if_few(run.groupBy(*keys).agg(
+        F.sum("_cnt").alias("_n"), F.min(F.col("_cum") - F.col("_cnt")).alias("_start")))
+    hit = run.join(per, keys).filter(F.col("_cum") - F.col("_start") >= F.ceil(F.col("_n") / 2))
+    return hit.groupBy(*keys).agg(F.min(value).alias(out_col))

@@ -21,7 +21,7 @@ from staffbook.functions.money import growth2, percent_of, ratio2
 from staffbook.functions.text import payment_kind
 from staffbook.operators.dedupe import distinct_payments
 from staffbook.operators.lookup import bounded_broadcast, broadcast_if_few, employee_departments, with_department
-from staffbook.operators.ranking import global_rank, running_total
+from staffbook.operators.ranking import global_rank, lower_median
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
 
@@ -217,22 +217,11 @@ def dept_pay_rank(db: Db) -> DataFrame:
 
 
 def salary_vs_position_median(db: Db) -> DataFrame:
-    """Each active employee's salary against the median (the ceil(n/2)-th smallest) of the position.
-
-    Salaries are counted per (position, salary); a running total over one
-    global sort of those counts finds, per position, the first salary whose
-    cumulative count reaches ceil(n/2), so no position is sorted in one task.
-    """
+    """Each active employee's salary against the median (the ceil(n/2)-th smallest) of the position."""
     e = _active_paid(db).filter(F.col("position_id").isNotNull()).select(
         F.col("id").alias("employee_id"), "position_id", "salary"
     )
-    counts = e.groupBy("position_id", F.col("salary").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-    run = running_total(counts, [F.asc("position_id"), F.asc("value")], "cnt", "_cum")
-    per = broadcast_if_few(run.groupBy("position_id").agg(
-        F.sum("cnt").alias("_n"), F.min(F.col("_cum") - F.col("cnt")).alias("_start")
-    ))
-    hit = run.join(per, "position_id").filter(F.col("_cum") - F.col("_start") >= F.ceil(F.col("_n") / 2))
-    medians = hit.groupBy("position_id").agg(F.min("value").alias("position_median"))
+    medians = lower_median(e, ["position_id"], "salary", "position_median")
     out = e.join(broadcast_if_few(medians), "position_id")
     return out.select(
         "employee_id",
@@ -243,6 +232,29 @@ def salary_vs_position_median(db: Db) -> DataFrame:
     )
 
 
+def offer_salaries(plan: DataFrame, employees: DataFrame, year: int = AS_OF.year) -> DataFrame:
+    """The salary a newcomer can expect in each planned position, beside the planned one.
+
+    A least-squares fit of log salary on the years since hiring, with one slope
+    for the whole company and a level of its own for every position. Each position
+    needs only its means and its sums of squares around them, so staff are read
+    and aggregated once, however many share a position. A position's level at
+    zero years is the offer.
+    """
+    years = (F.lit(year) - F.year("hire_date")).cast("double")
+    staff = employees.filter("dismiss_date is null and salary > 0 and position_id is not null").select(
+        "position_id", years.alias("x"), F.log(F.col("salary").cast("double")).alias("y"))
+    positions = broadcast_if_few(staff.groupBy("position_id").agg(
+        F.count(F.lit(1)).alias("staff"), F.avg("x").alias("x"), F.avg("y").alias("y"),
+        F.regr_sxx("y", "x").alias("xx"), F.regr_sxy("y", "x").alias("xy"), (F.min("x") < F.max("x")).alias("varied")))
+    # Positions whose staff were all hired in one year say nothing about seniority.
+    slope = positions.filter("varied").agg(F.sum("xy") / F.sum("xx")).first()[0] or 0.0
+    level = positions.select("position_id", "staff", F.exp(F.col("y") - F.lit(slope) * F.col("x")).alias("offer"))
+    return plan.filter("qty > 0").join(level, "position_id", "left").select(
+        "plan_id", "position_id", F.coalesce("staff", F.lit(0)).alias("staff"), F.col("salary").alias("planned_salary"),
+        "offer", (F.col("salary").cast("double") / F.col("offer")).alias("ratio"))
+
+
 def approx_pay_percentiles(db: Db, accuracy: int = 10000) -> DataFrame:
     """Approximate salary quartile boundaries of active employees per department.
 

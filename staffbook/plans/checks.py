@@ -3,7 +3,8 @@
 The checks restate the source's constraints (keys, uniqueness, references,
 required columns, domains) as queries that return the violating rows. The
 audits look for double payments, payments after dismissal, salary and bonus
-payments that disagree with the salary history, and managers who have left.
+payments that disagree with the salary history, managers who have left, and
+employee fields that have drifted from the history and the dismissal log.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffbook.functions.dates import as_date, parse_date
 from staffbook.functions.money import percent_of
@@ -28,6 +30,7 @@ from staffbook.operators.quality import (
     check_unique,
     max_length,
 )
+from staffbook.plans.history import history_as_of
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.schemas import FOREIGN_KEYS, KEYED_TABLES, REQUIRED, TEXT_LIMITS
 from staffbook.sources.tables import Db
@@ -222,3 +225,31 @@ def close_reconciliation(payroll: DataFrame, runs: DataFrame) -> DataFrame:
     agree = (F.col("run_payments") == F.col("ledger_payments")) & (F.col("run_total") == F.col("ledger_total"))
     return both.select(F.col("day").alias("payment_date"), "kind", "run_payments", "run_total",
                        "ledger_payments", "ledger_total", F.coalesce(agree, F.lit(False)).alias("reconciled"))
+
+
+def snapshot_drift(employees: DataFrame, history: DataFrame, dismissals: DataFrame,
+                   as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Employee fields that differ from the salary history and the dismissal log: one row per employee and field.
+
+    The snapshot was taken as ``as_of`` began. Pay and position are compared with
+    the version in force the day before, if there is one; the dismissal date with
+    the last entry logged by then, none meaning that the employee is still there.
+    """
+    as_of = as_date(as_of)
+    taken = F.lit(dt.datetime.combine(as_of, dt.time())).cast(T.TimestampNTZType())
+    in_force = history_as_of(history, as_of - dt.timedelta(1)).withColumn("held", F.lit(True)).drop("date_from")
+    logged = dismissals.filter(F.col("recorded_at") < taken).groupBy("employee_id").agg(
+        F.max_by("dismiss_date", "id").alias("dismiss_date"))
+    e, v, d = employees.alias("e"), in_force.alias("v"), logged.alias("d")
+    both = e.join(v, F.col("e.id") == F.col("v.employee_id"), "left").join(
+        d, F.col("e.id") == F.col("d.employee_id"), "left")
+
+    def compared(field: str, source: str, written_as: str) -> Column:
+        ours, theirs = (F.col(f"{side}.{field}").cast(written_as) for side in ("e", source))
+        known = F.lit(True) if source == "d" else F.col("v.held").isNotNull()
+        return F.struct(F.lit(field).alias("field"), ours.cast("string").alias("snapshot_value"),
+                        theirs.cast("string").alias("logged_value"), (known & ~ours.eqNullSafe(theirs)).alias("differs"))
+
+    fields = F.array(compared("salary", "v", "decimal(18,2)"), compared("bonus_percent", "v", "decimal(18,2)"),
+                     compared("position_id", "v", "bigint"), compared("dismiss_date", "d", "date"))
+    return both.select(F.col("e.id").alias("employee_id"), F.inline(fields)).filter("differs").drop("differs")

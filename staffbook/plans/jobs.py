@@ -686,7 +686,8 @@ def payroll_period_close_reconciliation(spark: SparkSession, root: str, out_dir:
 def history_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """Applied salary changes with the versions they opened and closed and their approval."""
     db = Db(spark, root)
-    return history.change_audit(history_apply_changes(spark, root), db.salary_changes, db.change_approvals)
+    merged = db.salary_history.select("employee_id").unionByName(db.salary_changes.select("employee_id"))
+    return history.change_audit(history_apply_changes(spark, root), db.salary_changes, db.change_approvals, merged)
 
 
 def workforce_roll_forward(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -723,3 +724,27 @@ def payroll_around_indexation(spark: SparkSession, root: str, out_dir: str | Non
     replace(staff, job_dir(spark, root, "tables/employees", out_dir))
     replace(versions, job_dir(spark, root, "tables/salary_history", out_dir))
     return append_to(spark, root, "payroll", payments, name, out_dir)
+
+
+def manager_handover(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Everyone's manager once the staff of managers who have left are handed over; writes the snapshot."""
+    staff = org.hand_over(Db(spark, root).employees)
+    replace(staff.drop("changed"), job_dir(spark, root, "manager_handover", out_dir))
+    return staff.select("id", "manager_id", "changed")
+
+
+def hiring_offer_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Starting salaries that current pay suggests for the planned hires, against the planned ones."""
+    db = Db(spark, root)
+    return analytics.offer_salaries(db.hiring_plan, db.employees)
+
+
+def staff_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Employee fields that have drifted from the salary history or the dismissal log."""
+    db = Db(spark, root)
+    return checks.snapshot_drift(db.employees, db.salary_history, db.dismissals)
+
+
+def career_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between positions with the usual time before them and the usual raise."""
+    return movement.career_moves(Db(spark, root).salary_history)

@@ -1,6 +1,6 @@
-"""Staff movement and retention, from hire and dismissal dates and the salary history.
+"""Staff movement, retention and career paths, from hire and dismissal dates and the salary history.
 
-Both reports first count employees by the few values that decide where they
+Movement and retention first count employees by the few values that decide where they
 fall, so what is exploded per month or per year afterwards is small.
 """
 
@@ -15,9 +15,12 @@ from staffbook.functions.dates import as_date
 from staffbook.functions.money import ratio2
 from staffbook.operators.intervals import covers
 from staffbook.operators.lookup import with_department
+from staffbook.operators.ranking import lower_median
+from staffbook.operators.sequence import with_neighbours
 from staffbook.plans.analytics import MONTH_ENDS_FROM, MONTH_ENDS_TO
 from staffbook.plans.mart import AS_OF
 from staffbook.sources.tables import Db
+from staffbook.sources.workspace import shared_dir
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -100,3 +103,26 @@ def retention_by_hire_year(db: Db, as_of: dt.date | str = AS_OF) -> DataFrame:
         F.sum(F.when(F.col("did") >= F.col("years"), F.col("n")).otherwise(0)).alias("stayed"),
     )
     return per.withColumn("retention", ratio2("stayed", "reached"))
+
+
+def career_moves(history: DataFrame) -> DataFrame:
+    """The moves between positions that people made: how many, after how long, and with what raise.
+
+    A stay lasts from the first to the last of an employee's successive versions in
+    one position; coming back starts another. The raise compares the version that
+    opens a stay with the one just before it. Medians are stored values.
+    """
+    shared_dir(history.sparkSession)
+    order = ["date_from", "seq", "id"]
+    held = history.filter("position_id is not null").select("employee_id", *order, "position_id", "salary")
+    steps = with_neighbours(held, "employee_id", order, ["position_id", "salary"], sized_by=history)
+    stays = steps.filter("prev_position_id is null or prev_position_id <> position_id")
+    stays = with_neighbours(stays, "employee_id", order, ["date_from"], sized_by=history)
+    path = ["from_position_id", "to_position_id"]
+    moves = stays.filter("prev_position_id is not null").select(
+        F.col("prev_position_id").alias(path[0]), F.col("position_id").alias(path[1]),
+        F.date_diff("date_from", "prev_date_from").alias("days"),
+        (F.col("salary") - F.col("prev_salary")).alias("raise")).checkpoint(eager=True)
+    return (moves.groupBy(*path).agg(F.count(F.lit(1)).alias("moves"))
+            .join(lower_median(moves, path, "days", "median_days"), path)
+            .join(lower_median(moves, path, "raise", "median_raise"), path))

@@ -1,4 +1,5 @@
-"""The organisation tree: depth of every employee below their top manager.
+"""The organisation tree: depth of every employee below their top manager, what
+everyone under a manager costs, and who takes over when managers leave.
 
 Manager chains can be arbitrarily long and may contain cycles, so the walk
 uses pointer jumping: every unfinished employee points at an ancestor and, in
@@ -14,9 +15,15 @@ of them), so they are flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffbook.functions.dates import as_date
+from staffbook.operators.lookup import broadcast_if_few
+from staffbook.operators.tables import update_where
+from staffbook.plans.mart import AS_OF
 from staffbook.sources.workspace import shared_dir
 
 
@@ -126,3 +133,41 @@ def cost_rollup(employees: DataFrame) -> DataFrame:
         F.col("id").alias("manager_id"),
         *[(F.col(c) - F.col(f"own_{c}")).cast(own.schema[c].dataType).alias(c) for c in measures]
     ).filter("staff > 0")
+
+
+def _successors(employees: DataFrame, left: Column) -> DataFrame:
+    """``manager_id, successor`` of everyone who has left: the nearest manager above them who is still there.
+
+    Only leavers are walked. Each round doubles how far they look up the chain.
+    Chains that end, or run in a circle of leavers, give NULL.
+    """
+    known = employees.select(F.col("id").alias("up"), left.alias("_left"))
+    steps = employees.filter(left).select("id", F.col("manager_id").alias("up")).join(known, "up", "left").select(
+        "id", F.when(F.col("_left").isNotNull(), F.col("up")).alias("up"), F.coalesce("_left", F.lit(False)).alias("open"),
+    ).checkpoint(eager=True)
+    before, waiting = None, steps.filter("open").count()
+    while waiting and waiting != before:
+        further = steps.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("open").alias("_open"))
+        walked = steps.filter("open").join(further, "up").select("id", F.col("_up").alias("up"), F.col("_open").alias("open"))
+        steps = steps.filter("not open").unionByName(walked).checkpoint(eager=True)
+        before, waiting = waiting, steps.filter("open").count()
+    return steps.select(F.col("id").alias("manager_id"), F.when(~F.col("open"), F.col("up")).alias("successor"))
+
+
+def hand_over(employees: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Employees, with ``changed``, after the staff of managers who have left went to the next one up who is there.
+
+    Applies to employees without a dismissal date. Without such a manager, or if
+    it would be the employee, they have none; the same goes for unknown managers.
+    """
+    shared_dir(employees.sparkSession)
+    left = F.coalesce(F.col("dismiss_date") <= F.lit(as_date(as_of)), F.lit(False))
+    staff = employees.filter("dismiss_date is null and manager_id is not null")
+    known = employees.select(F.col("id").alias("manager_id"), left.alias("_left"))
+    absent = staff.select("manager_id").distinct().join(known, "manager_id", "left").filter("_left is null or _left")
+    moves = broadcast_if_few(absent.join(_successors(employees, left), "manager_id", "left").select(
+        "manager_id", "successor", F.lit(True).alias("_absent")))
+    changed = F.col("dismiss_date").isNull() & F.col("_absent").isNotNull()
+    found = employees.join(moves, "manager_id", "left").withColumn("changed", changed)
+    successor = F.when(F.col("successor") != F.col("id"), F.col("successor"))
+    return update_where(found, F.col("changed"), {"manager_id": successor}).select(*employees.columns, "changed")
