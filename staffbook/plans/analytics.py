@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staffbook.functions.dates import as_date, month_start, quarter_start, year_diff
 from staffbook.functions.money import growth2, percent_of, ratio2
 from staffbook.functions.text import payment_kind
-from staffbook.operators.dedupe import distinct_payments
+from staffbook.operators.dedupe import distinct_payments, payments_by
 from staffbook.operators.lookup import bounded_broadcast, broadcast_if_few, employee_departments, with_department
 from staffbook.operators.ranking import global_rank, lower_median
 from staffbook.plans.mart import AS_OF
@@ -34,8 +34,8 @@ def _ledger(db: Db, *cols: str) -> DataFrame:
 
 
 def _employee_month_totals(db: Db) -> DataFrame:
-    p = _ledger(db, "employee_id", "amount", "payment_date")
-    return p.groupBy("employee_id", month_start("payment_date").alias("pay_month")).agg(
+    p = db.payroll.select("id", "employee_id", "amount", month_start("payment_date").alias("pay_month"))
+    return payments_by(p, "employee_id", "pay_month").groupBy("employee_id", "pay_month").agg(
         F.sum("amount").alias("t")
     )
 
@@ -78,12 +78,14 @@ def approx_distinct_paid_by_month(db: Db) -> DataFrame:
 
 def employee_monthly_pay(db: Db) -> DataFrame:
     """Monthly statement per employee: salary, bonus and total; other kinds count in the total only."""
-    p = _ledger(db, "employee_id", "type", "amount", "payment_date")
     kind = payment_kind("type")
-    amount = F.coalesce(F.col("amount"), F.lit(0))
-    return p.groupBy("employee_id", month_start("payment_date").alias("pay_month")).agg(
-        F.sum(F.when(kind == "salary", amount).otherwise(F.lit(0))).cast("decimal(38,2)").alias("salary_amount"),
-        F.sum(F.when(kind == "bonus", amount).otherwise(F.lit(0))).cast("decimal(38,2)").alias("bonus_amount"),
+    p = payments_by(db.payroll.select(
+        "id", "employee_id", month_start("payment_date").alias("pay_month"), F.coalesce("amount", F.lit(0)).alias("amount"),
+        F.when(kind == "salary", 1).when(kind == "bonus", 2).otherwise(0).alias("kind")), "employee_id", "pay_month")
+    amount = F.col("amount")
+    return p.groupBy("employee_id", "pay_month").agg(
+        F.sum(F.when(F.col("kind") == 1, amount).otherwise(F.lit(0))).cast("decimal(38,2)").alias("salary_amount"),
+        F.sum(F.when(F.col("kind") == 2, amount).otherwise(F.lit(0))).cast("decimal(38,2)").alias("bonus_amount"),
         F.sum(amount).cast("decimal(38,2)").alias("total"),
     )
 
