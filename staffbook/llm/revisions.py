@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.llm.batches import unique_texts
+from staffbook.operators.lookup import broadcast_if_few
 from staffbook.operators.ranking import ranked_with_total
 from staffbook.sources.workspace import shared_dir
 
@@ -25,6 +26,8 @@ from staffbook.sources.workspace import shared_dir
 PART = r"(?:\S++[^\S\n]*+){1,16}+\n*+"
 ROUNDS = 12
 LEAST_CELLS = 16
+# So many digests are compared in one task; each takes up a few kilobytes while its cells are summed.
+TASK_DIGESTS = 200_000
 
 
 def digests(text: Column) -> Column:
@@ -91,13 +94,17 @@ def differing(pairs: DataFrame) -> DataFrame:
     shared_dir(pairs.sparkSession)
     done, growth = None, 1
     while True:
-        found = _decode(pairs, growth).checkpoint()
+        digests_left = pairs.agg(F.sum(F.size("a") + F.size("b"))).first()[0] or 0
+        # Partitioned by id, the cells of a pair are summed without moving them.
+        dealt = pairs.repartition(digests_left * growth // TASK_DIGESTS + 1, "id")
+        found = _decode(dealt, growth).checkpoint()
         solved = found.filter("not left").select("id", "pair", "differing")
         done = solved if done is None else done.unionByName(solved)
         failed = found.filter("left").select("id", "pair")
         if failed.isEmpty():
             return done
-        pairs, growth = pairs.join(failed, ["id", "pair"], "left_semi"), growth * 4
+        # Only the pairs that are tried again are kept for it and moved again.
+        pairs, growth = pairs.join(broadcast_if_few(failed), ["id", "pair"], "left_semi").checkpoint(), growth * 4
 
 
 def compare_revisions(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,8 +132,7 @@ def compare_revisions(documents: DataFrame, key: str = "doc_id", text: str = "te
     sets = edited.select(
         "id", F.col("n").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("edited"), "next").checkpoint()
-    # Partitioned by id, the cells of a pair are summed without moving them.
-    pairs = sets.repartition("id").select("id", F.explode(F.array(
+    pairs = sets.select("id", F.explode(F.array(
         F.struct(F.lit(0).alias("pair"), F.col("own").alias("a"), F.col("edited").alias("b")),
         F.struct(F.lit(1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")),
     )).alias("p")).select("id", "p.*")

@@ -184,6 +184,17 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert zipfile.ZipFile(packages.first().path).testzip() is None
 
 
+def test_only_pairs_that_failed_are_compared_again(spark, monkeypatch):
+    tried, decode = [], revisions._decode
+    monkeypatch.setattr(revisions, "_decode", lambda pairs, growth: tried.append(pairs) or decode(pairs, growth))
+    monkeypatch.setattr(revisions, "ROUNDS", 3)
+    pairs = spark.createDataFrame([(i, list(range(i * 7)), list(range(i * 3, i * 9))) for i in range(1, 60)], "id bigint, a array<bigint>, b array<bigint>")
+    hashed = pairs.select("id", F.lit(0).alias("pair"), *[F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"])
+    assert {r.id: r.differing for r in revisions.differing(hashed).collect()} == {i: 5 * i for i in range(1, 60)}
+    assert 0 < tried[1].count() < 59
+    assert all("Join" not in p._jdf.queryExecution().optimizedPlan().toString() for p in tried)
+
+
 def test_revisions_match_set_differences(spark, odd_documents):
     pairs = spark.createDataFrame(
         [(i, 0, list(range(i * 7)), list(range(i * 3, i * 9))) for i in range(1, 60)], "id bigint, pair int, a array<bigint>, b array<bigint>")
