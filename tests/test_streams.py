@@ -112,3 +112,10 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, out_dir):
     assert_matches(jobs.stream_dismissals(spark, root, out_dir), "stream_dismissals", small_dir)
     assert_matches(jobs.stream_payroll_ingest(spark, root, out_dir), "stream_payroll_ingest", small_dir)
     assert_matches(jobs.stream_payroll_monthly_totals(spark, root, out_dir), "stream_payroll_monthly_totals", small_dir)
+
+
+def test_the_clean_ledger_keeps_no_second_record_of_seen_ids(spark, odd_dir, out_dir):
+    jobs.stream_payroll_ingest(spark, odd_dir, out_dir)
+    checkpoint = os.path.join(out_dir, "stream_payroll_ingest", "_checkpoints", "ledger")
+    assert os.path.isdir(os.path.join(checkpoint, "commits"))
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
